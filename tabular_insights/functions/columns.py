@@ -90,7 +90,7 @@ def parse_height(height: ColumnOrName, unit: str = "feet_dot_inches") -> Column:
     """
     h = F.trim(_col(height))
     if unit == "feet_dot_inches":
-        return F.translate(h, "\"'", ".").try_cast("double")
+        return F.translate(h, "'\"", ".").try_cast("double")
     if unit == "inches":
         m = F.regexp_extract(h, r"^(\d+)'(\d+)\"?$", 0)
         feet = F.regexp_extract(h, r"^(\d+)'(\d+)\"?$", 1).try_cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Legal bases of a transfer: 2 media cooperation, 4 subsidy, 31 licence fee.
@@ -110,13 +110,20 @@ def filter_adverse_weather(df: DataFrame) -> DataFrame:
     return df.filter(adverse_condition())
 
 
-def find_players(df: DataFrame, last_name: str | None = None, team: str | None = None) -> DataFrame:
-    """Players whose surname or team equals the given value exactly."""
+def find_players(df: DataFrame, last_name=None, team=None) -> DataFrame:
+    """Players whose surname or team equals the given value exactly.
+
+    Either value may be absent; each may be a string or a Column (for example
+    a scalar subquery).
+    """
+    def lit(v):
+        return v if isinstance(v, Column) else F.lit(v)
+
     cond = F.lit(False)
     if last_name is not None:
-        cond = cond | (F.col("lastName") == F.lit(last_name))
+        cond = cond | F.coalesce(F.col("lastName") == lit(last_name), F.lit(False))
     if team is not None:
-        cond = cond | (F.col("team") == F.lit(team))
+        cond = cond | F.coalesce(F.col("team") == lit(team), F.lit(False))
     return df.filter(cond)
 
 
