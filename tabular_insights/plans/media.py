@@ -133,7 +133,8 @@ def non_political_cohort(transfers: DataFrame, match: str = "all") -> DataFrame:
 def normalized_share_matrix(transfers: DataFrame) -> DataFrame:
     """Ministry-outlet shares with each outlet's column scaled to sum to one."""
     pairs = cohort_pairs(ministry_cohort(transfers))
-    return normalize_by_group(pairs.select("organisation", "media", "pct"), "media", "pct", "normalized")
+    out = normalize_by_group(pairs.select("organisation", "media", "pct"), "media", "pct", "normalized")
+    return out.select("organisation", "media", "pct", "normalized")
 
 
 def media_profile(transfers: DataFrame) -> DataFrame:

@@ -135,7 +135,11 @@ def ingest_player_stats(lines: DataFrame, height_unit: str = "feet_dot_inches")
     are quarantined; lines with an empty height are dropped; a kept number that
     does not parse sends the line to quarantine.
     """
-    data = read_feed_lines(lines).dropDuplicates(["season", "line"])
+    return parse_player_stats(read_feed_lines(lines).dropDuplicates(["season", "line"]), height_unit)
+
+
+def parse_player_stats(data: DataFrame, height_unit: str = "feet_dot_inches") -> Ingested:
+    """Type player-stat data lines that are already de-duplicated."""
     parsed = _split(data, PLAYER_FIELD_COUNT)
     short = F.col("_n") < PLAYER_FIELD_COUNT
     no_height = F.coalesce(F.trim(_field(6)), F.lit("")) == ""
