@@ -10,12 +10,12 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import absolute_error, round_half_up
 from .aggregates import describe_columns
+from .ordering import prefix_sums
 
 
 def metric_table(row: DataFrame) -> DataFrame:
@@ -95,15 +95,27 @@ def threshold_hits(scored: DataFrame, cutoff: float = 0.5, label: str = "label",
     return {"late": F.count_if(late), "hits": F.count_if(late & (F.col(prediction) >= cutoff))}
 
 
-def area_under_roc(scored: DataFrame, label: str = "label", score: str = "prediction", label_cutoff: float = 0.5) -> float:
+def area_under_roc(scored: DataFrame, label: str = "label", score: str = "prediction", label_cutoff: float = 0.5) -> float | None:
     """Exact ROC area with ``score`` as the ranking and ``label > label_cutoff``
-    as positive; tied scores count half (trapezoids over distinct scores)."""
-    binary = scored.select(
-        F.when(F.col(label) > label_cutoff, 1.0).otherwise(0.0).alias("_y"),
-        F.col(score).cast("double").alias("_s"),
+    as positive: the share of (positive, negative) pairs in which the positive
+    scores higher, a tie counting half (the Mann-Whitney statistic).
+
+    Counts are first reduced to one row per distinct score; the negatives
+    scored below each score come from a distributed prefix sum.
+    """
+    pos = F.col(label) > label_cutoff
+    per_score = scored.groupBy(F.col(score).cast("double").alias("_s")).agg(
+        F.count_if(pos).alias("p"), F.count_if(~pos).alias("n")
     )
-    ev = BinaryClassificationEvaluator(rawPredictionCol="_s", labelCol="_y", metricName="areaUnderROC", numBins=0)
-    return ev.evaluate(binary)
+    ranked = prefix_sums(per_score, [F.col("_s").asc()], ["n"])
+    row = ranked.agg(
+        F.sum(F.col("p") * (F.col("n_before") + F.col("n") * 0.5)).alias("wins"),
+        F.sum("p").alias("P"),
+        F.sum("n").alias("N"),
+    ).first()
+    if not row["P"] or not row["N"]:
+        return None
+    return float(row["wins"]) / (float(row["P"]) * float(row["N"]))
 
 
 def coefficient_table(spark: SparkSession, model, features: Sequence[str]) -> DataFrame:
