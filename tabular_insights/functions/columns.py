@@ -133,3 +133,8 @@ def unit_hash(seed: int, *cols: ColumnOrName) -> Column:
     """
     h = F.xxhash64(F.lit(int(seed)), *[_col(c) for c in cols])
     return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
+
+
+def split_period(df, col: str = "period"):
+    """Add ``year`` and ``quarter`` from a ``YYYYQ`` column."""
+    return df.withColumns({"year": period_year(col), "quarter": period_quarter(col)})

@@ -109,3 +109,15 @@ def outcome_counts(scored: DataFrame, label: str = "label", prediction: str = "p
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == F.col(prediction)).alias("correct"),
     )
+
+
+def pivot_shares(df: DataFrame, row: str = "organisation", col: str = "media", value: str = "pct", values=None) -> DataFrame:
+    """A wide report: one row per ``row``, one column per value of ``col``
+    holding the summed ``value``, empty cells 0, ordered by ``row``.
+
+    Pass ``values`` to skip the extra job that discovers them; for thousands
+    of columns prefer the array form of the share matrix.
+    """
+    grouped = df.groupBy(row)
+    pivoted = grouped.pivot(col, list(values)) if values is not None else grouped.pivot(col)
+    return pivoted.agg(F.sum(value)).na.fill(0).orderBy(row)

@@ -97,3 +97,14 @@ def with_own_cost(points: DataFrame, x: str = "x") -> DataFrame:
     """Add ``cost``, the squared distance to the mean of the point's own cluster."""
     centres = centres_of(points, x).select("cluster", F.col("centre").alias("_c"))
     return points.join(F.broadcast(centres), "cluster").withColumn("cost", squared_distance(F.col(x), F.col("_c"))).drop("_c")
+
+
+def clustering_cost(points: DataFrame, centres: Sequence[Sequence[float]], x: str = "x") -> tuple[DataFrame, Column]:
+    """Per-row squared distance to the nearest of the given centres, and the
+    total cost as an aggregate expression over the result."""
+    return assign(points, centres_literal(centres), x), F.sum("cost")
+
+
+def cluster_summary(points: DataFrame, x: str = "x") -> DataFrame:
+    """Centres (the mean of each cluster's points) and cluster sizes."""
+    return centres_of(points, x).orderBy("cluster")

@@ -165,3 +165,8 @@ def tree_rules(spark: SparkSession, model, features: Sequence[str]) -> DataFrame
     return spark.createDataFrame(
         rows, "tree int, node int, depth int, kind string, feature string, threshold double, prediction double"
     )
+
+
+def classification_error(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> Column:
+    """1 minus the share of correct rows, as an aggregate expression."""
+    return F.lit(1.0) - F.avg((F.col(label) == F.col(prediction)).cast("double"))

@@ -146,3 +146,9 @@ def fill_missing(df: DataFrame, value: float = 0, cols: Sequence[str] | None = N
 def tag_constant(df: DataFrame, col: str, value) -> DataFrame:
     """Add or replace ``col`` with one constant value."""
     return df.withColumn(col, F.lit(value))
+
+
+def model_frame(df: DataFrame, label: str, features: Sequence[str], keys: Sequence[str] = (), label_name: str = "label") -> DataFrame:
+    """The label (as a double named ``label_name``), the features in order, and
+    the row keys that a split needs."""
+    return df.select(*keys, F.col(label).cast("double").alias(label_name), *features)

@@ -17,3 +17,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give every core work when an input arrives in fewer partitions than
+    twice the number of tasks the cluster runs at once (a few small files).
+    An input that already has that many partitions passes unchanged, so large
+    scans add no shuffle. Used on the narrow side of a fan-out join, before
+    the rows multiply."""
+    target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -29,7 +29,7 @@ from ..operators.evaluation import (
 )
 from ..operators.features import assemble_features, decode_labels, index_labels
 from ..operators.filters import adverse_condition, drop_cancelled, filter_adverse_weather, filter_airport_stations
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_if_small, spread
 from ..operators.models import (
     fit_forest,
     fit_linear,
@@ -106,7 +106,7 @@ def delay_examples(
     ]
     if train is not None:
         cols.append((unit_hash(seed, *RAW_FLIGHT_COLUMNS) < F.lit(float(train))).alias("is_train"))
-    f = f.select(*cols)
+    f = spread(f.select(*cols))
     if weather is None:
         out = f
         feature_cols = SCHEDULE_FEATURES
@@ -472,3 +472,28 @@ def run_score_delay_examples(spark, tables_dir):
     flights, weather = _fw(spark, tables_dir)
     model = delay_linear(flights, weather).model
     return score_delay_examples(flights, weather, model.intercept, list(model.coefficients))
+
+
+def late_rate_by_origin(flights: DataFrame, thresholds=DELAY_THRESHOLDS) -> DataFrame:
+    """Flown departures and the late share per origin airport and threshold.
+
+    Partial aggregation before the shuffle keeps the busiest airport from
+    landing all its rows in one task.
+    """
+    f = drop_cancelled(conform(flights, FLIGHTS))
+    per_origin = f.groupBy("ORIGIN_AIRPORT_ID").agg(
+        F.count(F.lit(1)).alias("flights"),
+        *[F.count_if(is_late("DEP_DELAY", t)).alias(f"late_{t}") for t in thresholds],
+    )
+    stacked = per_origin.select(
+        "ORIGIN_AIRPORT_ID", "flights",
+        F.explode(F.array(*[F.struct(F.lit(t).alias("threshold"), F.col(f"late_{t}").alias("late")) for t in thresholds])).alias("s"),
+    )
+    return stacked.select(
+        "ORIGIN_AIRPORT_ID", F.col("s.threshold").cast("int").alias("threshold"), "flights", F.col("s.late").alias("late"),
+        (F.col("s.late") / F.col("flights")).alias("share"),
+    )
+
+
+def run_late_rate_by_origin(spark, tables_dir):
+    return late_rate_by_origin(read_table(spark, tables_dir, "flights"))

@@ -323,3 +323,20 @@ def run_state_spend_trends(spark, tables_dir):
 
 def run_state_spend_trend(spark, tables_dir):
     return state_spend_trend(transfers_table(spark, tables_dir))[0]
+
+
+def quarter_outliers(transfers: DataFrame, sigmas: float = 2.0) -> DataFrame:
+    """Quarterly totals (all transfer types) with their z-score against all
+    quarters, flagged when more than ``sigmas`` sample standard deviations
+    from the mean. The mean and deviation are scalar subqueries over the
+    one-row-per-quarter totals."""
+    totals = spend_by_quarter(transfers).filter(F.col("period").isNotNull()).filter(F.col("total").isNotNull())
+    t = F.col("total").cast("double")
+    mean = totals.select(F.avg(t)).scalar()
+    sd = totals.select(F.stddev_samp(t)).scalar()
+    z = F.try_divide(t - mean, sd)
+    return totals.select("period", "total", z.alias("z"), F.coalesce(F.abs(z) > F.lit(sigmas), F.lit(False)).alias("outlier"))
+
+
+def run_quarter_outliers(spark, tables_dir):
+    return quarter_outliers(transfers_table(spark, tables_dir))

@@ -50,3 +50,22 @@ def materialize(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+class cached:
+    """Keep a table that several actions reuse, and release it afterwards.
+
+    ``with cached(df) as d: ...`` persists ``df`` (memory, spilling to disk)
+    for the block and unpersists it on exit.
+    """
+
+    def __init__(self, df: DataFrame):
+        from pyspark import StorageLevel
+
+        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __enter__(self) -> DataFrame:
+        return self.df
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()

@@ -66,10 +66,15 @@ def read_feed_lines(lines: DataFrame, seasons: Sequence[str] | None = None) -> D
 
 
 def _split(lines: DataFrame, n_fields: int) -> DataFrame:
+    """Add ``_n`` (the field count) and ``_f`` (the fields as a struct).
+
+    The parse goes through a one-row generator: the optimizer would otherwise
+    inline it into every field reference of the later filters and parse each
+    line once per kept field.
+    """
     schema = ", ".join(f"f{i} string" for i in range(n_fields))
-    return lines.withColumns(
-        {"_n": field_count("line"), "_f": F.from_csv(F.col("line"), schema, _CSV_OPTIONS)}
-    )
+    parsed = F.struct(field_count("line").alias("_n"), F.from_csv(F.col("line"), schema, _CSV_OPTIONS).alias("_f"))
+    return lines.select("*", F.inline(F.array(parsed)))
 
 
 def _field(i: int) -> Column:
@@ -100,8 +105,16 @@ def _first_failure(checks: Sequence[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _route(parsed: DataFrame, checks, out_cols) -> Ingested:
+def _route(parsed: DataFrame, checks, out_cols, on_error: str = "quarantine") -> Ingested:
     tagged = parsed.withColumn("_reason", _first_failure(checks))
+    if on_error == "fail":
+        # Any rejected line stops the job with its reason.
+        tagged = tagged.withColumn(
+            "_reason",
+            F.when(F.col("_reason").isNotNull(), F.raise_error(F.concat(F.lit("rejected line: "), F.col("_reason")))),
+        )
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     rows = tagged.filter(F.col("_reason").isNull()).select(*out_cols)
     bad = tagged.filter(F.col("_reason").isNotNull()).select("file", "line_no", "line", F.col("_reason").alias("reason"))
     return Ingested(rows, bad)
@@ -128,17 +141,18 @@ PLAYER_COLUMNS = ["season"] + [n for n, _, _ in PLAYER_FIELDS]
 PLAYER_FIELD_COUNT = 24
 
 
-def ingest_player_stats(lines: DataFrame, height_unit: str = "feet_dot_inches") -> Ingested:
+def ingest_player_stats(lines: DataFrame, height_unit: str = "feet_dot_inches", on_error: str = "quarantine") -> Ingested:
     """Typed player-season rows from cumulative player-stat lines.
 
     Lines equal in season and text count once. Lines with fewer than 24 fields
     are quarantined; lines with an empty height are dropped; a kept number that
-    does not parse sends the line to quarantine.
+    does not parse sends the line to quarantine (``on_error='fail'`` stops the
+    job instead).
     """
-    return parse_player_stats(read_feed_lines(lines).dropDuplicates(["season", "line"]), height_unit)
+    return parse_player_stats(read_feed_lines(lines).dropDuplicates(["season", "line"]), height_unit, on_error)
 
 
-def parse_player_stats(data: DataFrame, height_unit: str = "feet_dot_inches") -> Ingested:
+def parse_player_stats(data: DataFrame, height_unit: str = "feet_dot_inches", on_error: str = "quarantine") -> Ingested:
     """Type player-stat data lines that are already de-duplicated."""
     parsed = _split(data, PLAYER_FIELD_COUNT)
     short = F.col("_n") < PLAYER_FIELD_COUNT
@@ -159,7 +173,7 @@ def parse_player_stats(data: DataFrame, height_unit: str = "feet_dot_inches") ->
             values[name] = _number(i, kind)
         checks.append((values[name].isNull(), f"field {i} ({name}) does not parse"))
     parsed = parsed.withColumns({k: v for k, v in values.items()})
-    return _route(parsed, checks, PLAYER_COLUMNS)
+    return _route(parsed, checks, PLAYER_COLUMNS, on_error)
 
 
 # Kept team game-log fields: (name, 0-based field index, type).
@@ -193,7 +207,7 @@ GAME_COLUMNS = ["season"] + [n for n, _, _ in GAME_FIELDS]
 GAME_STATS = [n for n, _, _ in GAME_FIELDS[2:] if n not in ("PlusMinus", "WinLoss")]
 
 
-def parse_team_games(data: DataFrame) -> Ingested:
+def parse_team_games(data: DataFrame, on_error: str = "quarantine") -> Ingested:
     """Type team game-log data lines (already de-duplicated), quarantining a
     line that lacks a kept field or has one that does not parse."""
     needed = max(i for _, i, _ in GAME_FIELDS) + 1
@@ -207,13 +221,13 @@ def parse_team_games(data: DataFrame) -> Ingested:
     # Report a short line by its first missing field before any parse failure.
     checks = [c for c in checks if "missing" in c[1]] + [c for c in checks if "parse" in c[1]]
     parsed = parsed.withColumns(values)
-    return _route(parsed, checks, GAME_COLUMNS)
+    return _route(parsed, checks, GAME_COLUMNS, on_error)
 
 
-def ingest_team_games(lines: DataFrame) -> Ingested:
+def ingest_team_games(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
     """Typed box-score rows, one per team per game, with the win label.
 
     Lines equal in season and text count once, so a retried file adds nothing.
     """
     data = read_feed_lines(lines).dropDuplicates(["season", "line"])
-    return parse_team_games(data)
+    return parse_team_games(data, on_error)

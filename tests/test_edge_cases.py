@@ -261,3 +261,18 @@ def test_game_lines_quarantine_and_unchecked_fields(spark):
     assert sorted((r.game_id, r.team_id) for r in res.rows.collect()) == [(1, 10), (2, 11)]
     assert sorted(r.line_no for r in res.quarantine.collect()) == [3, 4]
     assert all(not math.isnan(r.Fg2PtPct) for r in res.rows.collect())
+
+
+def test_fail_mode_stops_on_a_rejected_line(spark):
+    lines = [("cumulative_player_stats/season=2015-2016-regular/a.csv", 2, PLAYER.format(id=3, pos="G", height='"6\'1"""', weight="abc"))]
+    res = ingest_player_stats(spark.createDataFrame(lines, "file string, line_no int, line string"), on_error="fail")
+    with pytest.raises(Exception, match="rejected line"):
+        res.rows.collect()
+
+
+def test_pivot_report_fills_empty_cells(spark):
+    from tabular_insights.operators.aggregates import pivot_shares
+
+    df = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 2.0), ("b", "x", 3.0)], "organisation string, media string, pct double")
+    got = [tuple(r) for r in pivot_shares(df).collect()]
+    assert got == [("a", 1.0, 2.0), ("b", 3.0, 0.0)]
