@@ -180,7 +180,7 @@ def win_forest(games: DataFrame, train: float = 0.3, seed: int = 42, trees: int
     return res
 
 
-def model_stability(games: DataFrame, runs: int = 49, train: float = 0.3, depth: int = 6, bins: int = 200, trees: int = 100, features=SHORT_WIN_FEATURES, parallelism: int = 8) -> DataFrame:
+def model_stability(games: DataFrame, runs: int = 49, train: float = 0.3, depth: int = 6, bins: int = 200, trees: int = 100, features=SHORT_WIN_FEATURES, parallelism: int = 16) -> DataFrame:
     """Percent correct of a single tree and of a forest over repeated seeded runs.
 
     Run ``r`` uses seed ``r`` for the split by game and for both fits. Runs are
@@ -199,11 +199,14 @@ def model_stability(games: DataFrame, runs: int = 49, train: float = 0.3, depth:
         tree = fit_tree_classifier(fit_rows, depth=depth, bins=bins, seed=run)
         forest = fit_forest(fit_rows, trees=trees, subset="all", depth=depth, bins=bins, seed=run)
         test = data.filter(~F.col("is_train"))
-        t = tree.transform(test).select("label", F.col("prediction").alias("t"))
-        acc_t = t.agg(F.try_divide(F.count_if(F.col("label") == F.col("t")) * 100.0, F.count(F.lit(1)))).first()[0]
-        f = forest.transform(test).select("label", F.col("prediction").alias("f"))
-        acc_f = f.agg(F.try_divide(F.count_if(F.col("label") == F.col("f")) * 100.0, F.count(F.lit(1)))).first()[0]
-        return run, acc_t, acc_f
+        by_tree = tree.transform(test).select("label", "features", F.col("prediction").alias("t"))
+        both = forest.transform(by_tree).select("label", "t", F.col("prediction").alias("f"))
+        n = F.count(F.lit(1))
+        acc = both.agg(
+            F.try_divide(F.count_if(F.col("label") == F.col("t")) * 100.0, n),
+            F.try_divide(F.count_if(F.col("label") == F.col("f")) * 100.0, n),
+        ).first()
+        return run, acc[0], acc[1]
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -134,13 +134,15 @@ class FitResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def fit_and_score(examples: DataFrame, features, fit, label: str = "label"):
+def fit_and_score(examples: DataFrame, features, fit, label: str = "label", prepare=None):
     """Assemble, cache the narrow feature table, fit on the train rows and
-    score every row. The caller releases the cache with ``unpersist``."""
+    score every row. ``prepare`` may add columns (such as an indexed label)
+    from the cached table. The caller releases the cache with ``unpersist``."""
     data = assemble_features(examples, features).drop(*features)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit(data.filter(F.col("is_train")))
-    return data, model, model.transform(data)
+    ready = prepare(data) if prepare else data
+    model = fit(ready.filter(F.col("is_train")))
+    return data, model, model.transform(ready)
 
 
 def _eager_metrics(scored: DataFrame, aggs: dict) -> DataFrame:
@@ -156,19 +158,29 @@ def classify(
     index_label: bool = False,
     extra: dict | None = None,
 ) -> FitResult:
-    """Fit a classifier on the train rows and report it on the test rows."""
+    """Fit a classifier on the train rows and report it on the test rows.
+
+    With ``index_label`` the label is indexed by descending frequency over all
+    examples before the fit, and predictions are decoded back to the label.
+    """
     spark = examples.sparkSession
     pred_col = "prediction"
+    indexer = None
+    prepare = None
+    fit_on = fit
     if index_label:
-        indexer = index_labels("label", "indexedLabel").fit(examples)
-        examples = indexer.transform(examples)
-        inner = fit
+        holder = {}
+
+        def prepare(data):
+            holder["indexer"] = index_labels("label", "indexedLabel").fit(data)
+            return holder["indexer"].transform(data)
 
-        def fit(df):
-            return inner(df, label="indexedLabel")
+        def fit_on(df):
+            return fit(df, label="indexedLabel")
 
-    data, model, scored = fit_and_score(examples, features, fit)
+    data, model, scored = fit_and_score(examples, features, fit_on, prepare=prepare)
     if index_label:
+        indexer = holder["indexer"]
         scored = decode_labels(indexer.labelsArray[0], "prediction", "predictedLabel").transform(scored)
         scored = scored.withColumn("decoded", F.col("predictedLabel").cast("double"))
         pred_col = "decoded"
