@@ -30,6 +30,7 @@ from ..operators.shares import (
     share_of_org_budget,
     spend_profile_map,
 )
+from ..operators.joins import broadcast_if_small
 from ..session import read_table
 from ..sources.transfers import load_transfers
 
@@ -171,7 +172,9 @@ def state_spend_trends(transfers: DataFrame, states: list[str] | None = None) ->
         F.col("amount").cast("double").alias("y"),
     )
     fits = _ols_two(rows, "federalState", "year", "quarter", "y")
-    resid = rows.join(fits, "federalState").select(
+    # One row per state: broadcast after the size check, so a state holding a
+    # large share of the rows is not joined in a single task.
+    resid = rows.join(broadcast_if_small(fits), "federalState").select(
         "federalState",
         "y",
         (F.col("y") - (F.col("intercept") + F.col("b_year") * F.col("year") + F.col("b_quarter") * F.col("quarter"))).alias("r"),
