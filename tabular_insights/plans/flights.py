@@ -338,6 +338,25 @@ def flight_weather_daily(flights, weather, stations="all") -> DataFrame:
     return _output(joined, FLIGHT_OUTPUT + DAY_MEASURES + DAY_FLAGS, {"_fl_date": "fl_date"})
 
 
+def join_daily_weather(flights: DataFrame, weather: DataFrame, grain: str = "station", stations: str = "all") -> DataFrame:
+    """Flown departures with the weather of their date.
+
+    ``grain='station'`` pairs each flight with every chosen station's row of
+    the day, so a flight repeats once per station; ``grain='day'`` first
+    summarises the day over stations (mean measures, any flag) and keeps one
+    row per flight.
+    """
+    if grain == "day":
+        return flight_weather_daily(flights, weather, stations)
+    if grain != "station":
+        raise ValueError("grain must be 'station' or 'day'")
+    f = flown_flights(flights)
+    w = station_weather(weather, stations).filter(F.col("_date").isNotNull()).drop("DATE")
+    joined = f.join(broadcast_if_small(w.withColumnRenamed("_date", "_fl_date")), "_fl_date")
+    cols = FLIGHT_OUTPUT + ["STATION", "NAME"] + [c for c in w.columns if c not in ("STATION", "NAME", "_date")]
+    return _output(joined, cols, {"_fl_date": "fl_date"})
+
+
 def adverse_weather_days(weather: DataFrame) -> DataFrame:
     """Station-days with precipitation or an adverse weather-type flag."""
     return filter_adverse_weather(conform(weather, WEATHER))

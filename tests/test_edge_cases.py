@@ -276,3 +276,22 @@ def test_pivot_report_fills_empty_cells(spark):
     df = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 2.0), ("b", "x", 3.0)], "organisation string, media string, pct double")
     got = [tuple(r) for r in pivot_shares(df).collect()]
     assert got == [("a", 1.0, 2.0), ("b", 3.0, 0.0)]
+
+
+def test_join_daily_weather_grains(spark):
+    f_rows = [(2017, 1, 1, 2, 1, "2017-01-02", 1, 2, "CA", 3, 900, 20.0, 20.0, 1100, 0.0, 100.0, 1)] * 2
+    w_rows = [(f"S{i}", f"X{i}", "2017-01-02", None, float(i), *[None] * 6, *[None] * 10) for i in range(3)]
+    from tabular_insights.plans.flights import join_daily_weather
+
+    flights = spark.createDataFrame(f_rows, FLIGHTS)
+    weather = spark.createDataFrame(w_rows, WEATHER)
+    assert join_daily_weather(flights, weather, "station").count() == 6
+    assert join_daily_weather(flights, weather, "day").count() == 2
+
+
+def test_standardized_clustering_obeys_law(spark, root):
+    from tabular_insights.plans import clustering, media
+
+    t = media.transfers_table(spark, f"{root}/sf0.001")
+    res = clustering.cluster_by_party_code(t, k=3, seed=1, standardize=True)
+    assert res.metrics.count() == res.scored.count()
