@@ -4,19 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Largest side, in rows, that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 5_000_000
+# Largest side that is shipped whole to every executor: rows, and bytes of
+# its values (string lengths plus eight bytes per other value and row).
+BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it holds at most ``max_rows``.
+def value_bytes(df: DataFrame) -> int:
+    """Exact bytes of the string values plus eight per other value and row."""
+    strings = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    fixed = 8 * (1 + len(df.schema.fields) - len(strings))
+    total = sum(strings[1:], strings[0]) if strings else F.lit(0)
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(total).alias("s")).first()
+    return int(row["n"]) * fixed + int(row["s"] or 0)
 
-    Larger inputs are left to Spark's own choice (a shuffled sort-merge join,
-    re-planned at run time by adaptive execution).
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast after checking its size.
+
+    A row count that stops after ``max_rows + 1`` rows comes first, so a large
+    input is not read in full; within that, the values must fit in
+    ``max_bytes``. Inputs over either limit are left to Spark's own choice (a
+    shuffled join, re-planned at run time by adaptive execution, which also
+    splits skewed partitions).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if df.limit(max_rows + 1).count() > max_rows:
+        return df
+    return F.broadcast(df) if value_bytes(df) <= max_bytes else df
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

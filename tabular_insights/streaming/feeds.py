@@ -87,30 +87,45 @@ def start_team_game_feed(spark, source: str, sink: FeedSink, max_files_per_trigg
     return _run(stream, parse_team_games, sink, available_now, timeout)
 
 
-def _read(spark: SparkSession, path: str, columns) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # nothing landed yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The batches written so far, or an empty table of ``schema`` before the first."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
+
+PLAYER_SCHEMA = (
+    "season string, ID bigint, lastName string, firstName string, team string, position int, height double, "
+    "weight int, pointsPG double, assistsPG double, reboundsPG double, fgPct double, ftPct double, "
+    "minSecPG double, gamesPlayed int, batch_id int"
+)
+GAME_SCHEMA = "season string, game_id bigint, team_id bigint, " + ", ".join(
+    f"{n} {'double' if n.endswith('Pct') else 'int'}" for n in GAME_COLUMNS[3:]
+) + ", batch_id int"
+QUARANTINE_SCHEMA = "file string, line_no int, line string, reason string, batch_id int"
 
 
 def read_players_table(spark: SparkSession, sink: FeedSink) -> DataFrame:
     """The players table written by the feed: every appended row."""
-    df = _read(spark, sink.rows, PLAYER_COLUMNS)
-    return df.select(*PLAYER_COLUMNS)
+    return _read(spark, sink.rows, PLAYER_SCHEMA).select(*PLAYER_COLUMNS)
 
 
 def read_team_games_table(spark: SparkSession, sink: FeedSink) -> DataFrame:
     """The team-games table: the latest batch's row per ``(game_id, team_id)``."""
-    df = _read(spark, sink.rows, GAME_COLUMNS)
+    df = _read(spark, sink.rows, GAME_SCHEMA)
     latest = Window.partitionBy("game_id", "team_id").orderBy(F.col("batch_id").desc(), F.col("season").desc())
     return df.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).select(*GAME_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, sink: FeedSink) -> DataFrame:
-    return _read(spark, sink.quarantine, None)
+    """Rejected lines with their reason and the batch that saw them."""
+    return _read(spark, sink.quarantine, QUARANTINE_SCHEMA)
 
 
 def run_stream_player_stat_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

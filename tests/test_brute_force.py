@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tabular_insights.plans import basketball, clustering, flights, media
 

@@ -295,3 +295,17 @@ def test_standardized_clustering_obeys_law(spark, root):
     t = media.transfers_table(spark, f"{root}/sf0.001")
     res = clustering.cluster_by_party_code(t, k=3, seed=1, standardize=True)
     assert res.metrics.count() == res.scored.count()
+
+
+def test_broadcast_only_within_size_limits(spark):
+    from tabular_insights.operators.joins import broadcast_if_small, value_bytes
+
+    df = spark.createDataFrame([("abc", 1), (None, 2)], "s string, n int")
+    assert value_bytes(df) == 2 * 8 * 2 + 3
+
+    def hinted(d):
+        return "broadcast" in d._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(broadcast_if_small(df))
+    assert not hinted(broadcast_if_small(df, max_rows=1))
+    assert not hinted(broadcast_if_small(df, max_bytes=10))

@@ -129,12 +129,10 @@ def test_share_matrix_elements_follow_outlet_order(spark, root):
     names = [r.media for r in outlets.orderBy("mediaId").collect()]
     assert names == sorted(names)
     shares = {r.organisation: r.shares for r in matrix.collect()}
-    pairs = media.org_budget_shares  # shares of the cohort pairs
     cohort = clustering.cohort_pairs(clustering.ministry_cohort(t)).collect()
     for p in cohort:
         assert shares[p.organisation][names.index(p.media)] == pytest.approx(p.pct)
     assert all(len(v) == len(names) for v in shares.values())
-    assert pairs is not None
 
 
 def test_split_is_reproducible_and_keeps_copies_together(spark, root):

@@ -8,7 +8,6 @@ import uuid
 from pyspark.sql import functions as F
 
 from tabular_insights.sources.feeds import ingest_player_stats, ingest_team_games
-from tabular_insights.plans.media import transfer_type_totals
 from tabular_insights.streaming.feeds import (
     FeedSink,
     read_players_table,
@@ -37,6 +36,13 @@ def _landing(scratch):
     return f"{scratch}/landed"
 
 
+def test_tables_are_empty_before_the_first_batch(spark, scratch):
+    sink = FeedSink.under(f"{scratch}/nothing")
+    assert read_players_table(spark, sink).count() == 0
+    assert read_team_games_table(spark, sink).count() == 0
+    assert read_quarantine(spark, sink).count() == 0
+
+
 def test_team_game_stream_restart_matches_batch(spark, root, scratch):
     lines = spark.read.parquet(f"{root}/odd/gamelog_lines.parquet")
     seasons = sorted(r[0] for r in lines.select(F.regexp_extract("file", "season=([^/]*)", 1)).distinct().collect())
@@ -84,4 +90,3 @@ def test_spend_stream_counts_late_rows_once(spark, root, scratch):
     doubled = t.unionByName(t.filter(F.col("period") >= 20161))
     expected = doubled.groupBy("period", "transferType").agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
-    assert transfer_type_totals is not None
