@@ -46,7 +46,7 @@ def scan_landed_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
     are exact; season files are bounded by the feed's batch size.
     """
     base = root.rstrip("/")
-    raw = spark.read.option("wholetext", True).text(f"{base}/{feed}/season=*/")
+    raw = spark.read.text(f"{base}/{feed}/season=*/", wholetext=True)
     path = F.col("_metadata.file_path")
     rel = F.regexp_extract(path, rf"({feed}/season=.*)$", 1)
     lines = raw.select(rel.alias("file"), F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))

@@ -217,6 +217,7 @@ def test_station_grain_versus_day_grain(spark):
     assert {r.PRCP for r in daily} == {1.0} and {r.WT01 for r in daily} == {1}
 
 
+# A made-up player-stat line in the feed's 24-field layout.
 PLAYER = '1,{id},Last,First,5,{pos},{height},{weight},1990-01-01,30,"Akron, OH",USA,N,7,AB,City,Team,10,900.0,12.5,1.0,2.0,75.0,45.0'
 
 
@@ -240,6 +241,7 @@ def test_player_lines_quoting_drops_and_quarantine(spark):
 
 
 def _game_line(game, team, f19="37", f20="37.0", cut=None):
+    """A made-up game-log line: field i holds i, apart from the fields set here."""
     fields = [str(i) for i in range(84)]
     fields[0], fields[11] = str(game), str(team)
     fields[19], fields[20], fields[80] = f19, f20, "1"
@@ -248,6 +250,7 @@ def _game_line(game, team, f19="37", f20="37.0", cut=None):
 
 
 def test_game_lines_quarantine_and_unchecked_fields(spark):
+    # Deliberately broken lines, made up for the test.
     f = "team_gamelogs/season=2016-2017-regular/b.csv"
     lines = [
         (f, 1, "#Game ID,#Date"),
@@ -309,3 +312,25 @@ def test_broadcast_only_within_size_limits(spark):
     assert hinted(broadcast_if_small(df))
     assert not hinted(broadcast_if_small(df, max_rows=1))
     assert not hinted(broadcast_if_small(df, max_bytes=10))
+
+
+def test_scan_landed_files_numbers_lines(spark, scratch):
+    from tabular_insights.sources.feeds import read_feed_lines, scan_landed_files
+
+    # Made-up landed files in the feed's folder layout.
+    for season, name, body in [("2015-2016-regular", "a.csv", "#h\n1,x\n2,y\n"), ("2016-2017-regular", "a.csv", "#h\r\n3,z\r\n")]:
+        folder = f"{scratch}/team_gamelogs/season={season}"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/{name}", "w", newline="") as fh:
+            fh.write(body)
+    lines = scan_landed_files(spark, scratch, "team_gamelogs")
+    got = sorted((r.file, r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("team_gamelogs/season=2015-2016-regular/a.csv", 1, "#h"),
+        ("team_gamelogs/season=2015-2016-regular/a.csv", 2, "1,x"),
+        ("team_gamelogs/season=2015-2016-regular/a.csv", 3, "2,y"),
+        ("team_gamelogs/season=2016-2017-regular/a.csv", 1, "#h"),
+        ("team_gamelogs/season=2016-2017-regular/a.csv", 2, "3,z"),
+    ]
+    data = read_feed_lines(lines, seasons=["2016-2017-regular"]).collect()
+    assert [(r.season, r.line) for r in data] == [("2016-2017-regular", "3,z")]
