@@ -69,3 +69,28 @@ class cached:
 
     def __exit__(self, *exc) -> None:
         self.df.unpersist()
+
+
+def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "errorifexists") -> str:
+    """Write ``df`` as a Parquet table at ``path`` (optionally partitioned) and
+    return the path. The default mode refuses to replace an existing table.
+
+    A table whose column names differ only by case (such as ``FL_DATE`` and
+    ``fl_date``) is written with case-sensitive name checks for the duration
+    of the write; read it back in a case-sensitive session.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    lowered = [c.lower() for c in df.columns]
+    if len(set(lowered)) == len(lowered):
+        writer.parquet(path)
+        return path
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        writer.parquet(path)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+    return path

@@ -105,16 +105,22 @@ def _first_failure(checks: Sequence[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _route(parsed: DataFrame, checks, out_cols, on_error: str = "quarantine") -> Ingested:
-    tagged = parsed.withColumn("_reason", _first_failure(checks))
+def _route(parsed: DataFrame, values: dict[str, Column], checks, out_cols, on_error: str = "quarantine") -> Ingested:
+    """Split parsed lines into typed rows and quarantined lines.
+
+    The typed values and the first failed check come out of a one-row
+    generator as plain columns. As aliased expressions they would let the
+    optimizer's constraint inference grow with every field and check
+    whenever the result is combined with another table (as in ``exceptAll``).
+    """
+    reason = _first_failure(checks)
     if on_error == "fail":
         # Any rejected line stops the job with its reason.
-        tagged = tagged.withColumn(
-            "_reason",
-            F.when(F.col("_reason").isNotNull(), F.raise_error(F.concat(F.lit("rejected line: "), F.col("_reason")))),
-        )
+        reason = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("rejected line: "), reason)))
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
+    typed = F.struct(*[v.alias(k) for k, v in values.items()], reason.alias("_reason"))
+    tagged = parsed.select("season", "file", "line_no", "line", F.inline(F.array(typed)))
     rows = tagged.filter(F.col("_reason").isNull()).select(*out_cols)
     bad = tagged.filter(F.col("_reason").isNotNull()).select("file", "line_no", "line", F.col("_reason").alias("reason"))
     return Ingested(rows, bad)
@@ -172,8 +178,7 @@ def parse_player_stats(data: DataFrame, height_unit: str = "feet_dot_inches", on
         else:
             values[name] = _number(i, kind)
         checks.append((values[name].isNull(), f"field {i} ({name}) does not parse"))
-    parsed = parsed.withColumns({k: v for k, v in values.items()})
-    return _route(parsed, checks, PLAYER_COLUMNS, on_error)
+    return _route(parsed, values, checks, PLAYER_COLUMNS, on_error)
 
 
 # Kept team game-log fields: (name, 0-based field index, type).
@@ -220,8 +225,7 @@ def parse_team_games(data: DataFrame, on_error: str = "quarantine") -> Ingested:
         checks.append((values[name].isNull(), f"field {i} ({name}) does not parse"))
     # Report a short line by its first missing field before any parse failure.
     checks = [c for c in checks if "missing" in c[1]] + [c for c in checks if "parse" in c[1]]
-    parsed = parsed.withColumns(values)
-    return _route(parsed, checks, GAME_COLUMNS, on_error)
+    return _route(parsed, values, checks, GAME_COLUMNS, on_error)
 
 
 def ingest_team_games(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
@@ -231,3 +235,12 @@ def ingest_team_games(lines: DataFrame, on_error: str = "quarantine") -> Ingeste
     """
     data = read_feed_lines(lines).dropDuplicates(["season", "line"])
     return parse_team_games(data, on_error)
+
+
+def write_ingested(ingested: Ingested, path: str, mode: str = "errorifexists") -> str:
+    """Write typed rows to ``<path>/rows`` (partitioned by season) and the
+    quarantine to ``<path>/quarantine``."""
+    base = path.rstrip("/")
+    ingested.rows.write.mode(mode).partitionBy("season").parquet(f"{base}/rows")
+    ingested.quarantine.write.mode(mode).parquet(f"{base}/quarantine")
+    return base

@@ -334,3 +334,23 @@ def test_scan_landed_files_numbers_lines(spark, scratch):
     ]
     data = read_feed_lines(lines, seasons=["2016-2017-regular"]).collect()
     assert [(r.season, r.line) for r in data] == [("2016-2017-regular", "3,z")]
+
+
+def test_written_tables_read_back(spark, root, scratch):
+    from tabular_insights.session import write_table
+    from tabular_insights.sources.feeds import write_ingested
+
+    lines = spark.read.parquet(f"{root}/sf0.001/gamelog_lines.parquet")
+    res = ingest_team_games(lines)
+    base = write_ingested(res, f"{scratch}/games")
+    back = spark.read.parquet(f"{base}/rows").select(*res.rows.columns)
+    assert back.exceptAll(res.rows).count() == 0 and res.rows.exceptAll(back).count() == 0
+    flown = load_flights(spark.read.parquet(f"{root}/sf0.001/flights.parquet"))
+    path = write_table(flown, f"{scratch}/flown", partition_by=["MONTH"])
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        back = spark.read.parquet(path)
+        assert back.count() == flown.count() and {"FL_DATE", "fl_date"} <= set(back.columns)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
