@@ -354,3 +354,20 @@ def test_written_tables_read_back(spark, root, scratch):
         assert back.count() == flown.count() and {"FL_DATE", "fl_date"} <= set(back.columns)
     finally:
         spark.conf.set("spark.sql.caseSensitive", "false")
+
+
+@pytest.mark.parametrize("table", ["flights", "weather"])
+def test_flight_and_weather_csv_round_trip(spark, root, scratch, table):
+    from tabular_insights.sources.flights import read_weather
+
+    src = spark.read.parquet(f"{root}/odd/{table}.parquet")
+    path = f"{scratch}/{table}"
+    (src.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(path))
+    back = (read_flights if table == "flights" else read_weather)(spark, path)
+
+    def norm(df):
+        return df.select(*[F.when(F.col(c).cast("string") == "", None).otherwise(F.col(c)).alias(c) for c in df.columns])
+
+    assert norm(src).exceptAll(norm(back)).count() == 0
+    assert norm(back).exceptAll(norm(src)).count() == 0

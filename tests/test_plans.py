@@ -50,3 +50,9 @@ def test_shares_use_aggregates_not_windows(spark, root):
 def test_cohort_filters_reach_the_scan(spark, root):
     p = plan(media.run_normalized_share_matrix(spark, f"{root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(period), Or(IsNull(transferType),Not(EqualTo(transferType,31))), Or(StringContains(org" in p
+
+
+@pytest.mark.parametrize("job", TABLE_JOBS, ids=lambda j: j.__name__)
+def test_no_cross_or_nested_loop_join(spark, root, job):
+    p = plan(job(spark, f"{root}/sf0.001"))
+    assert "CartesianProduct" not in p and "NestedLoopJoin" not in p
