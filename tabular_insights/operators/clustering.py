@@ -78,8 +78,10 @@ def settle(points: DataFrame, x: str = "x", max_rounds: int = 25) -> DataFrame:
     MLlib stops once its centres move less than the tolerance, which can
     leave a point nearer another cluster's mean. Each step recomputes the
     cluster means and reassigns; when nothing changes, every point is nearest
-    the mean of its own cluster. Each step's result is checkpointed so the
-    lineage stays short.
+    the mean of its own cluster. Callers pass the iterations the fit left
+    unused as ``max_rounds``, so fit and steps together stay within the
+    iteration budget. Each step's result is checkpointed so the lineage stays
+    short.
     """
     current = materialize(points)
     for _ in range(max_rounds):

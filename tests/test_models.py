@@ -215,3 +215,10 @@ def test_delay_model_laws(spark, root):
     reg = {r.metric: r.value for r in flights.delay_tree_regression(f).metrics.collect()}
     mean = reg["test_label_mean"]
     assert reg["test_rmse"] <= 1.01 * np.sqrt(mean * (1 - mean))
+
+
+def test_party_flag_clusters_obey_nearest_mean_law(spark, root):
+    t = media.transfers_table(spark, f"{root}/sf0.01")
+    rows = clustering.cluster_by_party_flags(t, k=8, seed=11).metrics.collect()
+    assert {r.cluster for r in rows} <= set(range(8))
+    _nearest_own_mean([r.asDict() for r in rows], clustering.FLAG_FEATURES)
