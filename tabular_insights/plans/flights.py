@@ -40,8 +40,15 @@ from ..operators.models import (
 from ..operators.reports import prediction_series
 from ..schemas import FLIGHTS, WEATHER
 from ..session import read_table
-from ..sources.flights import load_flights, load_weather
-from ..sources.flights import FLIGHT_OUTPUT, _output, dated_weather, flown_flights, parse_iso_date
+from ..sources.flights import (
+    FLIGHT_OUTPUT,
+    dated_weather,
+    flown_flights,
+    load_flights,
+    load_weather,
+    parse_iso_date,
+    select_renamed,
+)
 from ..sources.transfers import conform
 
 # Feature sets, in vector order.
@@ -99,7 +106,7 @@ def delay_examples(
     f = _flown(flights, state, months)
     cols = [
         threshold_label("DEP_DELAY", threshold).alias("label"),
-        *[c for c in ["MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "AIRLINE_ID", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID"]],
+        "MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "AIRLINE_ID", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID",
         hhmm_to_hour("CRS_DEP_TIME").alias("dep_hour"),
         "DISTANCE_GROUP",
         parse_iso_date("FL_DATE").alias("fl_date"),
@@ -134,7 +141,7 @@ class FitResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def fit_and_score(examples: DataFrame, features, fit, label: str = "label", prepare=None):
+def fit_and_score(examples: DataFrame, features, fit, prepare=None):
     """Assemble, cache the narrow feature table, fit on the train rows and
     score every row. ``prepare`` may add columns (such as an indexed label)
     from the cached table. The caller releases the cache with ``unpersist``."""
@@ -335,7 +342,7 @@ def flight_weather_daily(flights, weather, stations="all") -> DataFrame:
     f = flown_flights(flights)
     d = daily_weather(weather, stations)
     joined = f.join(broadcast_if_small(d.withColumnRenamed("_date", "_fl_date")), "_fl_date")
-    return _output(joined, FLIGHT_OUTPUT + DAY_MEASURES + DAY_FLAGS, {"_fl_date": "fl_date"})
+    return select_renamed(joined, FLIGHT_OUTPUT + DAY_MEASURES + DAY_FLAGS, {"_fl_date": "fl_date"})
 
 
 def join_daily_weather(flights: DataFrame, weather: DataFrame, grain: str = "station", stations: str = "all") -> DataFrame:
@@ -354,7 +361,7 @@ def join_daily_weather(flights: DataFrame, weather: DataFrame, grain: str = "sta
     w = station_weather(weather, stations).filter(F.col("_date").isNotNull()).drop("DATE")
     joined = f.join(broadcast_if_small(w.withColumnRenamed("_date", "_fl_date")), "_fl_date")
     cols = FLIGHT_OUTPUT + ["STATION", "NAME"] + [c for c in w.columns if c not in ("STATION", "NAME", "_date")]
-    return _output(joined, cols, {"_fl_date": "fl_date"})
+    return select_renamed(joined, cols, {"_fl_date": "fl_date"})
 
 
 def adverse_weather_days(weather: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ FLIGHT_OUTPUT = [
 ]
 
 
-def _output(df: DataFrame, names, renames: dict[str, str]) -> DataFrame:
+def select_renamed(df: DataFrame, names, renames: dict[str, str]) -> DataFrame:
     # Spark resolves names case-insensitively, so a derived column whose name
     # differs from an input column only by case is built under an internal
     # name and renamed in the last projection.
@@ -73,7 +73,7 @@ def load_flights(df: DataFrame) -> DataFrame:
     ``CRS_DEP_TIME`` and ``CRS_ARR_TIME`` become hours (``HHMM div 100``);
     ``FL_DATE`` stays as delivered next to the parsed date. Repeats are kept.
     """
-    return _output(flown_flights(df), FLIGHT_OUTPUT, {"_fl_date": "fl_date"})
+    return select_renamed(flown_flights(df), FLIGHT_OUTPUT, {"_fl_date": "fl_date"})
 
 
 WEATHER_OUTPUT = [
@@ -85,7 +85,7 @@ WEATHER_OUTPUT = [
 def load_weather(df: DataFrame) -> DataFrame:
     """Every weather row, typed, plus ``date`` parsed from ``DATE``."""
     typed = conform(df, WEATHER).withColumn("_date", parse_iso_date("DATE"))
-    return _output(typed, WEATHER_OUTPUT, {"_date": "date"})
+    return select_renamed(typed, WEATHER_OUTPUT, {"_date": "date"})
 
 
 def dated_weather(df: DataFrame) -> DataFrame:
