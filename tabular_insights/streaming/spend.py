@@ -35,11 +35,15 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def read_spend_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest complete version of the running-totals table."""
+SCHEMA = "period int, transferType int, transfers bigint, amount decimal(28,2)"
+
+
+def read_spend_table(spark: SparkSession, table: str) -> DataFrame:
+    """The latest complete version of the running-totals table (empty before
+    the first batch)."""
     versions = _versions(spark, table)
     if not versions:
-        return None
+        return spark.createDataFrame([], SCHEMA)
     return spark.read.parquet(f"{table.rstrip('/')}/version={versions[-1]}").select(*COLUMNS)
 
 

@@ -90,3 +90,8 @@ def test_spend_stream_counts_late_rows_once(spark, root, scratch):
     doubled = t.unionByName(t.filter(F.col("period") >= 20161))
     expected = doubled.groupBy("period", "transferType").agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_spend_table_is_empty_before_the_first_batch(spark, scratch):
+    got = read_spend_table(spark, f"{scratch}/no-table")
+    assert got.count() == 0 and got.columns == ["period", "transferType", "transfers", "amount"]
