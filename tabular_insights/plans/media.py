@@ -343,3 +343,28 @@ def quarter_outliers(transfers: DataFrame, sigmas: float = 2.0) -> DataFrame:
 
 def run_quarter_outliers(spark, tables_dir):
     return quarter_outliers(transfers_table(spark, tables_dir))
+
+
+def payer_concentration(transfers: DataFrame) -> DataFrame:
+    """How much each outlet depends on few payers (licence fees excluded).
+
+    Per outlet with a non-zero total: payers (organisations with a share),
+    top_share, the largest payer's percentage of the outlet's income, and hhi,
+    the sum of squared payer fractions (1 when a single payer funds it all).
+    Shares are summed over the payer's federal states first.
+    """
+    kept = filter_transfer_types(transfers).filter(F.col("media").isNotNull())
+    per_payer = kept.groupBy("media", "organisation").agg(money_sum().alias("paid"))
+    totals = per_payer.groupBy("media").agg(money_sum("paid").alias("total"))
+    shares = per_payer.join(totals, "media").filter(F.col("paid").isNotNull()).withColumn(
+        "f", F.try_divide(F.col("paid").cast("double"), F.col("total").cast("double"))
+    ).filter(F.col("f").isNotNull())
+    return shares.groupBy("media").agg(
+        F.count(F.lit(1)).alias("payers"),
+        (F.max("f") * 100.0).alias("top_share"),
+        F.sum(F.col("f") * F.col("f")).alias("hhi"),
+    )
+
+
+def run_payer_concentration(spark, tables_dir):
+    return payer_concentration(transfers_table(spark, tables_dir))
