@@ -15,12 +15,14 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import hhmm_to_hour, is_late, threshold_label, unit_hash
 from ..operators.aggregates import describe_columns
 from ..operators.evaluation import (
+    area_under_roc,
     classification_aggs,
     coefficient_table,
     importance_table,
@@ -535,3 +537,35 @@ def late_rate_by_origin(flights: DataFrame, thresholds=DELAY_THRESHOLDS) -> Data
 
 def run_late_rate_by_origin(spark, tables_dir):
     return late_rate_by_origin(read_table(spark, tables_dir, "flights"))
+
+
+def delay_model_comparison(flights, weather, threshold=10, train=0.3, seed=42, state="CA", trees=20) -> DataFrame:
+    """Logistic regression, a Gini tree (depth 3, 200 bins) and a random forest
+    fitted on one cached example table and one split (airport stations,
+    20 features), each scored on the same test flights: percent correct, the
+    majority-class rate and the ROC area of the predicted probability.
+    """
+    spark = flights.sparkSession
+    ex = delay_examples(flights, weather, state, "airport", threshold, train, seed)
+    data = assemble_features(ex, ROUTE_WEATHER_FEATURES).drop(*ROUTE_WEATHER_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    fits = {
+        "logistic": lambda d: fit_logistic(d),
+        "tree": lambda d: fit_tree_classifier(d, depth=3, bins=200, seed=seed),
+        "forest": lambda d: fit_forest(d, trees=trees, seed=seed),
+    }
+    rows = []
+    try:
+        train_rows = data.filter(F.col("is_train"))
+        test_rows = data.filter(~F.col("is_train"))
+        for name, fit in fits.items():
+            model = fit(train_rows)
+            scored = model.transform(test_rows).withColumn("score", vector_to_array("probability")[1])
+            m = scored.agg(*[c.alias(k) for k, c in classification_aggs().items()]).first()
+            rows.append((name, float(m["test_rows"]), m["accuracy"], m["majority_rate"], area_under_roc(scored, "label", "score")))
+    finally:
+        data.unpersist()
+    return spark.createDataFrame(rows, "model string, test_rows double, accuracy double, majority_rate double, auc double")
+
+
+def run_delay_model_comparison(spark, tables_dir):
+    return delay_model_comparison(*_fw(spark, tables_dir))

@@ -222,3 +222,12 @@ def test_party_flag_clusters_obey_nearest_mean_law(spark, root):
     rows = clustering.cluster_by_party_flags(t, k=8, seed=11).metrics.collect()
     assert {r.cluster for r in rows} <= set(range(8))
     _nearest_own_mean([r.asDict() for r in rows], clustering.FLAG_FEATURES)
+
+
+def test_model_comparison_shares_one_test_set(spark, root):
+    f, w = flights._fw(spark, f"{root}/sf0.01")
+    rows = {r.model: r for r in flights.delay_model_comparison(f, w).collect()}
+    assert set(rows) == {"logistic", "tree", "forest"}
+    assert len({r.test_rows for r in rows.values()}) == 1
+    for r in rows.values():
+        assert r.accuracy >= r.majority_rate - 1 and 0 <= r.auc <= 1
