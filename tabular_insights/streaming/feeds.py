@@ -55,15 +55,19 @@ def feed_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 
 
 def _write_batch(ingested, sink: FeedSink, batch_id: int) -> None:
-    rows = ingested.rows.withColumn("batch_id", F.lit(batch_id))
-    rows.write.mode("overwrite").parquet(f"{sink.rows}/batch_id={batch_id}")
-    bad = ingested.quarantine.withColumn("batch_id", F.lit(batch_id))
-    bad.write.mode("overwrite").parquet(f"{sink.quarantine}/batch_id={batch_id}")
+    # The folder name carries the batch id; reading the table discovers it as a column.
+    ingested.rows.write.mode("overwrite").parquet(f"{sink.rows}/batch_id={batch_id}")
+    ingested.quarantine.write.mode("overwrite").parquet(f"{sink.quarantine}/batch_id={batch_id}")
 
 
 def _run(stream: DataFrame, parse, sink: FeedSink, available_now: bool = True, timeout: float | None = None):
     def each(batch: DataFrame, batch_id: int):
-        _write_batch(parse(batch), sink, batch_id)
+        # Rows and quarantine both read the batch, so it is kept for the two writes.
+        batch = batch.persist()
+        try:
+            _write_batch(parse(batch), sink, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", sink.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
