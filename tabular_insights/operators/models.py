@@ -3,6 +3,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from typing import Any
+
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -13,6 +16,18 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
 
 
+@dataclass
+class FitResult:
+    """A fitted model with its metrics and the artefacts its reports use
+    (coefficients, importances, tree rules, summaries, series) in ``tables``."""
+
+    metrics: DataFrame
+    model: Any
+    scored: DataFrame
+    features: list[str]
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+
+
 def fit_linear(df: DataFrame, label: str = "label", features: str = "features"):
     """Ordinary least squares with intercept and no regularisation (normal equations)."""
     return LinearRegression(labelCol=label, featuresCol=features, regParam=0.0, elasticNetParam=0.0,

@@ -27,11 +27,10 @@ from ..operators.evaluation import (
 )
 from ..operators.features import assemble_features, assign_split
 from ..operators.filters import find_players
-from ..operators.models import fit_forest, fit_linear, fit_tree_classifier, fit_tree_regressor
+from ..operators.models import FitResult, fit_forest, fit_linear, fit_tree_classifier, fit_tree_regressor
 from ..operators.reports import comparison_series, prediction_series, ranked_top
 from ..session import read_table
 from ..sources.feeds import GAME_STATS, ingest_player_stats, ingest_team_games, read_feed_lines
-from .flights import FitResult
 
 # Player features, in the vector order of each model.
 LINEAR_PLAYER_FEATURES = ["position", "height", "weight", "gamesPlayed", "minSecPG", "fgPct", "ftPct"]

@@ -11,9 +11,6 @@ partitioning.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from typing import Any
-
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +30,7 @@ from ..operators.features import assemble_features, decode_labels, index_labels
 from ..operators.filters import adverse_condition, drop_cancelled, filter_adverse_weather, filter_airport_stations
 from ..operators.joins import broadcast_if_small, spread
 from ..operators.models import (
+    FitResult,
     fit_forest,
     fit_linear,
     fit_logistic,
@@ -132,17 +130,6 @@ def delay_examples(
     return out.select(*lead, "label", *feature_cols, *tail)
 
 
-@dataclass
-class FitResult:
-    """A fitted model with its metrics and the artefacts the reports use."""
-
-    metrics: DataFrame
-    model: Any
-    scored: DataFrame
-    features: list[str]
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-
-
 def fit_and_score(examples: DataFrame, features, fit, prepare=None):
     """Assemble, cache the narrow feature table, fit on the train rows and
     score every row. ``prepare`` may add columns (such as an indexed label)
