@@ -371,3 +371,18 @@ def test_flight_and_weather_csv_round_trip(spark, root, scratch, table):
 
     assert norm(src).exceptAll(norm(back)).count() == 0
     assert norm(back).exceptAll(norm(src)).count() == 0
+
+
+def test_single_state_trend_fails_when_not_unique(spark):
+    from tabular_insights.plans.media import state_spend_trend, state_spend_trends
+
+    # one quarter only: year and quarter do not vary, so the fit is not unique
+    rows = [("o", "AT-6", "m", 2, 20151, Decimal(f"{v}.00")) for v in (10, 20, 30)]
+    df = transfers(spark, rows)
+    with pytest.raises(ValueError, match="not unique"):
+        state_spend_trend(df, "AT-6")
+    r = state_spend_trends(df).first()
+    assert r.rows == 3 and r.intercept is None and r.rmse is None and r.r2 is None
+    # 'at-6' is a different state string and has no rows
+    with pytest.raises(ValueError):
+        state_spend_trend(df, "at-6")
