@@ -95,3 +95,17 @@ def test_spend_stream_counts_late_rows_once(spark, root, scratch):
 def test_spend_table_is_empty_before_the_first_batch(spark, scratch):
     got = read_spend_table(spark, f"{scratch}/no-table")
     assert got.count() == 0 and got.columns == ["period", "transferType", "transfers", "amount"]
+
+
+def test_continuous_trigger_drains_and_stops(spark, root, scratch):
+    t = spark.read.parquet(f"{root}/sf0.001/transfers.parquet")
+    landing = _landing(scratch)
+    land(t, scratch, [F.lit(True)])
+    query = start_spend_by_quarter(spark, landing, f"{scratch}/table", f"{scratch}/checkpoint", available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = read_spend_table(spark, f"{scratch}/table")
+    expected = t.groupBy("period", "transferType").agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
