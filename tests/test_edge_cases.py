@@ -386,3 +386,11 @@ def test_single_state_trend_fails_when_not_unique(spark):
     # 'at-6' is a different state string and has no rows
     with pytest.raises(ValueError):
         state_spend_trend(df, "at-6")
+
+
+def test_quarter_outliers_with_one_quarter(spark):
+    from tabular_insights.plans.media import quarter_outliers
+
+    df = transfers(spark, [("o", "AT-1", "m", 2, 20151, Decimal("5.00")), ("o", "AT-1", "m", 31, 20151, Decimal("7.00"))])
+    got = quarter_outliers(df).collect()
+    assert [(r.period, r.total, r.z, r.outlier) for r in got] == [(20151, Decimal("12.00"), None, False)]
