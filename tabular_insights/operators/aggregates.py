@@ -92,14 +92,20 @@ def cluster_composition(df: DataFrame, tags: Sequence[str], cluster: str = "clus
     )
 
 
-def position_averages(players: DataFrame) -> DataFrame:
-    """Player-season rows and mean points, assists and rebounds per position code."""
-    return players.groupBy("position").agg(
+def position_averages(players: DataFrame, codes: int = 6) -> DataFrame:
+    """Player-season rows and mean points, assists and rebounds per position
+    code; every code from 0 to ``codes - 1`` gets a row (0 players and NULL
+    means when none has that position)."""
+    per_code = players.groupBy("position").agg(
         F.count(F.lit(1)).alias("players"),
         F.avg("pointsPG").alias("avg_points"),
         F.avg("assistsPG").alias("avg_assists"),
         F.avg("reboundsPG").alias("avg_rebounds"),
     )
+    all_codes = players.sparkSession.range(codes).select(F.col("id").cast("int").alias("position"))
+    return all_codes.join(per_code, "position", "left").select(
+        "position", F.coalesce("players", F.lit(0)).cast("long").alias("players"), "avg_points", "avg_assists", "avg_rebounds"
+    )
 
 
 def outcome_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

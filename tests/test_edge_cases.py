@@ -394,3 +394,11 @@ def test_quarter_outliers_with_one_quarter(spark):
     df = transfers(spark, [("o", "AT-1", "m", 2, 20151, Decimal("5.00")), ("o", "AT-1", "m", 31, 20151, Decimal("7.00"))])
     got = quarter_outliers(df).collect()
     assert [(r.period, r.total, r.z, r.outlier) for r in got] == [(20151, Decimal("12.00"), None, False)]
+
+
+def test_every_position_code_has_a_row(spark):
+    from tabular_insights.operators.aggregates import position_averages
+
+    df = spark.createDataFrame([(3, 10.0, 1.0, 2.0), (3, 20.0, 3.0, 4.0)], "position int, pointsPG double, assistsPG double, reboundsPG double")
+    got = {r.position: (r.players, r.avg_points) for r in position_averages(df).collect()}
+    assert got == {0: (0, None), 1: (0, None), 2: (0, None), 3: (2, 15.0), 4: (0, None), 5: (0, None)}
