@@ -48,7 +48,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     An input that already has that many partitions passes unchanged, so large
     scans add no shuffle. Used on the narrow side of a fan-out join, before
     the rows multiply."""
-    target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave partitioning to Spark.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
