@@ -402,3 +402,26 @@ def test_every_position_code_has_a_row(spark):
     df = spark.createDataFrame([(3, 10.0, 1.0, 2.0), (3, 20.0, 3.0, 4.0)], "position int, pointsPG double, assistsPG double, reboundsPG double")
     got = {r.position: (r.players, r.avg_points) for r in position_averages(df).collect()}
     assert got == {0: (0, None), 1: (0, None), 2: (0, None), 3: (2, 15.0), 4: (0, None), 5: (0, None)}
+
+
+def test_cluster_session_needs_a_shared_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from tabular_insights.session import scratch_root
+
+    # A stand-in for a session on a cluster manager, with no checkpoint folder configured.
+    fake = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: default),
+        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
+    )
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_root(fake)
+
+
+def test_configured_checkpoint_folder_is_used(spark):
+    from tabular_insights.session import scratch_path, scratch_root
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert scratch_root(spark) == root.rstrip("/")
+    a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert a != b and a.startswith(root.rstrip("/") + "/x-")
