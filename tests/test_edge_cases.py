@@ -425,3 +425,14 @@ def test_configured_checkpoint_folder_is_used(spark):
     assert scratch_root(spark) == root.rstrip("/")
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(root.rstrip("/") + "/x-")
+
+
+def test_printed_report_formats_after_filtering(spark):
+    from tabular_insights.plans.media import printed_dependence_report
+
+    rows = [("o1", "AT-1", "m", 2, 20151, Decimal("1234567.49")), ("o2", "AT-1", "m", 2, 20151, Decimal("15765432.51"))]
+    got = printed_dependence_report(transfers(spark, rows)).collect()
+    assert [(r.rank, r.organisation, r.sumMediaByOrg, r.sumMediaTotal, r.pct) for r in got] == [
+        (1, "o1", "1,234,567", "17,000,000", "7.3"),
+        (2, "o2", "15,765,433", "17,000,000", "92.7"),
+    ]
