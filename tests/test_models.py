@@ -231,3 +231,18 @@ def test_model_comparison_shares_one_test_set(spark, root):
     assert len({r.test_rows for r in rows.values()}) == 1
     for r in rows.values():
         assert r.accuracy >= r.majority_rate - 1 and 0 <= r.auc <= 1
+
+
+def test_forest_rules_cover_every_tree(spark):
+    from tabular_insights.operators.models import fit_forest
+
+    rng = np.random.default_rng(4)
+    x = rng.uniform(size=(300, 3))
+    y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.7)).astype(float)
+    df = assemble_features(spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], "a double, b double, c double, label double"), ["a", "b", "c"])
+    model = fit_forest(df, trees=5, depth=3, seed=2)
+    rules = tree_rules(spark, model, ["a", "b", "c"])
+    per_tree = {r.tree: r.n for r in rules.groupBy("tree").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert sorted(per_tree) == list(range(5))
+    assert sum(per_tree.values()) == model.totalNumNodes
+    assert rules.filter("node = 0").count() == 5
