@@ -436,3 +436,11 @@ def test_printed_report_formats_after_filtering(spark):
         (1, "o1", "1,234,567", "17,000,000", "7.3"),
         (2, "o2", "15,765,433", "17,000,000", "92.7"),
     ]
+
+
+def test_fill_missing_replaces_null_and_nan_in_numbers_only(spark):
+    from tabular_insights.operators.filters import fill_missing
+
+    df = spark.createDataFrame([(None, float("nan"), None), (2, 1.5, "x")], "i int, d double, s string")
+    got = [tuple(r) for r in fill_missing(df).orderBy("i").collect()]
+    assert got == [(0, 0.0, None), (2, 1.5, "x")]
