@@ -111,9 +111,9 @@ def example_texts(transcript: DataFrame) -> DataFrame:
     The strings repeat each conversation's beginning once per reply, so this suits
     conversations of moderate length.
     """
-    pieces = transcript.select("conv_id", F.col("position").alias("before"), F.col("piece").alias("said"))
+    pieces = transcript.select(F.col("conv_id").alias("said_in"), F.col("position").alias("before"), F.col("piece").alias("said"))
     own = transcript.where("loss_start is not null").select("conv_id", "position", "piece", "piece_start", "loss_start", "loss_end")
-    joined = own.join(pieces, own.conv_id.eqNullSafe(pieces.conv_id) & (F.col("before") < F.col("position")), "left").drop(pieces.conv_id)
+    joined = own.join(pieces, F.col("conv_id").eqNullSafe(F.col("said_in")) & (F.col("before") < F.col("position")), "left")
     parts = F.transform(F.array_sort(F.collect_list(F.when(F.col("before").isNotNull(), F.struct("before", "said")))), lambda p: p["said"])
     head = F.col("loss_start") - F.col("piece_start")
     return (
