@@ -8,13 +8,14 @@ subquery (k rows folded into one value), never through a cross join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isclose
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import cached, materialize
 
 
 def squared_distance(x: Column, c: Column) -> Column:
@@ -72,27 +73,36 @@ def assign(points: DataFrame, centres: Column, x: str = "x") -> DataFrame:
     ).drop("_n", "_centres")
 
 
-def settle(points: DataFrame, x: str = "x", max_rounds: int = 25) -> DataFrame:
-    """Lloyd steps from a fitted assignment until it no longer changes.
+def settle(points: DataFrame, x: str = "x") -> DataFrame:
+    """Lloyd steps from a fitted assignment until the clusters no longer change.
 
-    MLlib stops once its centres move less than the tolerance, which can
-    leave a point nearer another cluster's mean. Each step recomputes the
-    cluster means and reassigns; when nothing changes, every point is nearest
-    the mean of its own cluster. Callers pass the iterations the fit left
-    unused as ``max_rounds``, so fit and steps together stay within the
-    iteration budget. Each step's result is checkpointed so the lineage stays
-    short.
+    MLlib stops once its centres move less than the tolerance, which can leave a
+    point nearer another cluster's mean. Each step here assigns every point to the
+    nearest mean and computes the new means in one aggregation; only these few
+    vectors reach the driver. The total cost falls with every change, so the steps
+    end by themselves, and then every point is nearest the mean of its own cluster.
     """
-    current = materialize(points)
-    for _ in range(max_rounds):
-        centres = centres_value(centres_of(current, x))
-        moved = assign(current.withColumnRenamed("cluster", "_old"), centres, x)
-        moved = materialize(moved)
-        changed = moved.filter(F.col("cluster") != F.col("_old")).count()
-        current = moved.drop("_old", "cost")
-        if changed == 0:
-            break
-    return current
+    spark = points.sparkSession
+
+    def means(df: DataFrame) -> list[tuple]:
+        return sorted((r["cluster"], r["centre"], r["size"]) for r in centres_of(df, x).collect())
+
+    def same(a: list[tuple], b: list[tuple]) -> bool:
+        # Means of equal clusters differ at most in the order their sums were added.
+        return [(c, n) for c, _, n in a] == [(c, n) for c, _, n in b] and all(
+            isclose(p, q, rel_tol=1e-11, abs_tol=1e-12) for (_, u, _), (_, v, _) in zip(a, b) for p, q in zip(u, v)
+        )
+
+    with cached(points) as kept:
+        now, assigned = means(kept), kept
+        while now:
+            centres = centres_value(spark.createDataFrame([(c, v) for c, v, _ in now], "cluster int, centre array<double>"))
+            assigned = assign(kept.drop("cluster"), centres, x).drop("cost")
+            after = means(assigned)
+            if same(now, after):
+                break
+            now = after
+        return materialize(assigned)
 
 
 def with_own_cost(points: DataFrame, x: str = "x") -> DataFrame:

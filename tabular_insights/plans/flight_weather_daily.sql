@@ -15,7 +15,7 @@ WITH days AS (
 ), f AS (
   SELECT YEAR, QUARTER, MONTH, DAY_OF_MONTH, DAY_OF_WEEK, FL_DATE, CASE WHEN regexp_full_match(FL_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(FL_DATE AS DATE) END AS _fl_date, AIRLINE_ID, ORIGIN_AIRPORT_ID, ORIGIN_STATE_ABR, DEST_AIRPORT_ID, CAST(CRS_DEP_TIME // 100 AS INTEGER) AS CRS_DEP_TIME, DEP_DELAY, DEP_DELAY_NEW, CAST(CRS_ARR_TIME // 100 AS INTEGER) AS CRS_ARR_TIME, CANCELLED, DISTANCE, DISTANCE_GROUP, CASE WHEN regexp_full_match(FL_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(FL_DATE AS DATE) END AS d FROM flights WHERE CANCELLED = 0
 )
-SELECT YEAR, QUARTER, MONTH, DAY_OF_MONTH, DAY_OF_WEEK, FL_DATE, _fl_date AS fl_date, AIRLINE_ID, ORIGIN_AIRPORT_ID,
+SELECT YEAR, QUARTER, MONTH, DAY_OF_MONTH, DAY_OF_WEEK, FL_DATE, _fl_date AS flight_date, AIRLINE_ID, ORIGIN_AIRPORT_ID,
        ORIGIN_STATE_ABR, DEST_AIRPORT_ID, CRS_DEP_TIME, DEP_DELAY, DEP_DELAY_NEW, CRS_ARR_TIME, CANCELLED,
        DISTANCE, DISTANCE_GROUP, PRCP, SNOW, SNWD, TAVG, TMAX, TMIN, WESF,
        WT01, WT02, WT03, WT04, WT05, WT06, WT07, WT08, WT11

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import hhmm_to_hour, is_late, threshold_label, unit_hash
@@ -218,6 +218,7 @@ def delay_linear(flights, weather, threshold=35, train=0.2, seed=42, state="CA")
     res = FitResult(metrics, model, scored.filter(~is_tr), NO_MONTH_FEATURES)
     res.tables["coefficients"] = coefficient_table(spark, model, NO_MONTH_FEATURES)
     res.tables["feature_summary"] = describe_columns(ex, ["label", *NO_MONTH_FEATURES])
+    res.tables["test_summary"] = describe_columns(scored.filter(~is_tr), ["label", "prediction"])
     return res
 
 
@@ -331,7 +332,7 @@ def flight_weather_daily(flights, weather, stations="all") -> DataFrame:
     f = flown_flights(flights)
     d = daily_weather(weather, stations)
     joined = f.join(broadcast_if_small(d.withColumnRenamed("_date", "_fl_date")), "_fl_date")
-    return select_renamed(joined, FLIGHT_OUTPUT + DAY_MEASURES + DAY_FLAGS, {"_fl_date": "fl_date"})
+    return select_renamed(joined, FLIGHT_OUTPUT + DAY_MEASURES + DAY_FLAGS, {"_fl_date": "flight_date"})
 
 
 def join_daily_weather(flights: DataFrame, weather: DataFrame, grain: str = "station", stations: str = "all") -> DataFrame:
@@ -350,7 +351,7 @@ def join_daily_weather(flights: DataFrame, weather: DataFrame, grain: str = "sta
     w = station_weather(weather, stations).filter(F.col("_date").isNotNull()).drop("DATE")
     joined = f.join(broadcast_if_small(w.withColumnRenamed("_date", "_fl_date")), "_fl_date")
     cols = FLIGHT_OUTPUT + ["STATION", "NAME"] + [c for c in w.columns if c not in ("STATION", "NAME", "_date")]
-    return select_renamed(joined, cols, {"_fl_date": "fl_date"})
+    return select_renamed(joined, cols, {"_fl_date": "flight_date"})
 
 
 def adverse_weather_days(weather: DataFrame) -> DataFrame:
@@ -415,6 +416,29 @@ def flight_example_split(flights: DataFrame, train: float = 0.7, seed: int = 42)
     )
 
 
+def airport_day_delays(flights, weather, state="CA", threshold=10) -> DataFrame:
+    """How unusual each day's late departures are at each airport of a state.
+
+    ``score`` compares the day's late flights with those expected from the airport's
+    whole period, in standard deviations; it is NULL where all or none were late.
+    ``adverse_share`` is the fraction of the day's airport stations with adverse weather.
+    """
+    flown = drop_cancelled(conform(flights, FLIGHTS)).filter(F.col("ORIGIN_STATE_ABR") == state)
+    days = (
+        flown.withColumn("day", parse_iso_date("FL_DATE")).filter("day is not null")
+        .groupBy("ORIGIN_AIRPORT_ID", "day").agg(F.count(F.lit(1)).alias("flights"), F.count_if(is_late("DEP_DELAY", threshold)).alias("late"))
+    )
+    n, hits = (F.sum(c).over(Window.partitionBy("ORIGIN_AIRPORT_ID")).cast("double") for c in ("flights", "late"))
+    expected = F.sqrt(F.col("flights") * hits * (n - hits))
+    scored = days.withColumn("score", F.when((hits > 0) & (hits < n), (F.col("late") * n - F.col("flights") * hits) / expected))
+    measured = filter_airport_stations(dated_weather(weather)).filter("_date is not null")
+    measured = measured.withColumn("PRCP", F.nanvl("PRCP", F.lit(None).cast("double")))
+    stations = measured.groupBy(F.col("_date").alias("day"), "STATION").agg(F.max(adverse_condition().cast("double")).alias("bad"))
+    return scored.join(stations.groupBy("day").agg(F.avg("bad").alias("adverse_share")), "day", "left").select(
+        "ORIGIN_AIRPORT_ID", "day", "flights", "late", "score", "adverse_share"
+    )
+
+
 # --- (spark, tables_dir) jobs -------------------------------------------------
 
 
@@ -556,3 +580,13 @@ def delay_model_comparison(flights, weather, threshold=10, train=0.3, seed=42, s
 
 def run_delay_model_comparison(spark, tables_dir):
     return delay_model_comparison(*_fw(spark, tables_dir))
+
+
+def run_delay_linear_test_summary(spark, tables_dir):
+    """Actual labels and predictions of the linear delay model over its test rows."""
+    return delay_linear(*_fw(spark, tables_dir)).tables["test_summary"]
+
+
+def run_airport_day_delays(spark, tables_dir):
+    """Unusually late days per Californian airport, with the share of bad weather."""
+    return airport_day_delays(*_fw(spark, tables_dir))

@@ -7,7 +7,7 @@ take ``(spark, tables_dir)`` and read ``transfers.parquet`` from that folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import period_quarter, period_year
@@ -30,7 +30,6 @@ from ..operators.shares import (
     share_of_org_budget,
     spend_profile_map,
 )
-from ..operators.joins import broadcast_if_small
 from ..session import read_table
 from ..sources.transfers import load_transfers
 
@@ -172,60 +171,41 @@ def state_spend_trends(transfers: DataFrame, states: list[str] | None = None) ->
         F.col("amount").cast("double").alias("y"),
     )
     fits = _ols_two(rows, "federalState", "year", "quarter", "y")
-    # One row per state: broadcast after the size check, so a state holding a
-    # large share of the rows is not joined in a single task.
-    resid = rows.join(broadcast_if_small(fits), "federalState").select(
-        "federalState",
-        "y",
-        (F.col("y") - (F.col("intercept") + F.col("b_year") * F.col("year") + F.col("b_quarter") * F.col("quarter"))).alias("r"),
-    )
-    errs = resid.groupBy("federalState").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(F.col("r") * F.col("r")).alias("mse"),
-        F.sum(F.col("r") * F.col("r")).alias("sse"),
-        F.var_pop("y").alias("var_y"),
-    )
-    out = fits.join(errs, "federalState").select(
-        "federalState",
-        "rows",
-        "intercept",
-        "b_year",
-        "b_quarter",
-        F.when(F.col("intercept").isNotNull(), F.sqrt("mse")).alias("rmse"),
-        F.when(F.col("intercept").isNotNull(), 1 - F.try_divide(F.col("sse"), F.col("var_y") * F.col("rows"))).alias("r2"),
-    )
-    return out
+    return fits
 
 
 def _ols_two(rows: DataFrame, key: str, x1: str, x2: str, y: str) -> DataFrame:
-    """Per-``key`` OLS ``y = a + b1 x1 + b2 x2`` from sufficient statistics."""
-    s1, s2 = 2015.0, 2.0
-    u = F.col(x1) - s1
-    v = F.col(x2) - s2
-    w = F.col(y)
+    """Per-``key`` OLS ``y = a + b1 x1 + b2 x2`` from one pass of (co)variances.
+
+    Coefficients and errors are NULL where the solution is not unique; ``r2`` is
+    also NULL where all values of ``y`` are equal.
+    """
     st = rows.groupBy(key).agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum(u).alias("su"), F.sum(v).alias("sv"), F.sum(w).alias("sw"),
-        F.sum(u * u).alias("suu"), F.sum(v * v).alias("svv"), F.sum(u * v).alias("suv"),
-        F.sum(u * w).alias("suw"), F.sum(v * w).alias("svw"),
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(x1).alias("mu"), F.avg(x2).alias("mv"), F.avg(y).alias("mw"),
+        F.var_pop(x1).alias("cuu"), F.var_pop(x2).alias("cvv"), F.var_pop(y).alias("cww"),
+        F.covar_pop(x1, x2).alias("cuv"), F.covar_pop(x1, y).alias("cuw"), F.covar_pop(x2, y).alias("cvw"),
     )
-    n = F.col("n")
-    cuu = F.col("suu") - F.col("su") * F.col("su") / n
-    cvv = F.col("svv") - F.col("sv") * F.col("sv") / n
-    cuv = F.col("suv") - F.col("su") * F.col("sv") / n
-    cuw = F.col("suw") - F.col("su") * F.col("sw") / n
-    cvw = F.col("svw") - F.col("sv") * F.col("sw") / n
+    cuu, cvv, cww, cuv, cuw, cvw = (F.col(c) for c in ("cuu", "cvv", "cww", "cuv", "cuw", "cvw"))
     det = cuu * cvv - cuv * cuv
-    singular = (det <= F.lit(1e-9) * cuu * cvv) | (cuu <= 0) | (cvv <= 0)
-    b1 = (cvv * cuw - cuv * cvw) / det
-    b2 = (cuu * cvw - cuv * cuw) / det
-    a_shift = F.col("sw") / n - b1 * F.col("su") / n - b2 * F.col("sv") / n
-    a = a_shift - b1 * s1 - b2 * s2
-    return st.select(
+    unique = (cuu > 0) & (cvv > 0) & (det > F.lit(1e-9) * cuu * cvv)
+    fitted = st.withColumns(
+        {
+            "b_year": F.when(unique, F.try_divide(cvv * cuw - cuv * cvw, det)),
+            "b_quarter": F.when(unique, F.try_divide(cuu * cvw - cuv * cuw, det)),
+        }
+    )
+    b1, b2 = F.col("b_year"), F.col("b_quarter")
+    # Rounding may push the residual variance just below zero.
+    mse = F.when(b1.isNotNull(), F.greatest(cww - b1 * cuw - b2 * cvw, F.lit(0.0)))
+    return fitted.select(
         key,
-        F.when(~singular, a).alias("intercept"),
-        F.when(~singular, b1).alias("b_year"),
-        F.when(~singular, b2).alias("b_quarter"),
+        "rows",
+        (F.col("mw") - b1 * F.col("mu") - b2 * F.col("mv")).alias("intercept"),
+        "b_year",
+        "b_quarter",
+        F.sqrt(mse).alias("rmse"),
+        (1 - F.try_divide(mse, cww)).alias("r2"),
     )
 
 
@@ -245,7 +225,7 @@ def state_spend_trend(transfers: DataFrame, state: str = "AT-6") -> tuple[DataFr
             ("quarter", float(fit["b_quarter"])),
             ("mse", float(fit["rmse"]) ** 2),
             ("rmse", float(fit["rmse"])),
-            ("r2", float(fit["r2"])),
+            ("r2", fit["r2"]),
         ],
         "name string, value double",
     )
@@ -257,6 +237,39 @@ def state_spend_trend(transfers: DataFrame, state: str = "AT-6") -> tuple[DataFr
     return metrics, residuals
 
 
+# Quarter (YYYYQ) of each state's election.
+STATE_ELECTIONS = {
+    "AT-1": 20152, "AT-2": 20131, "AT-3": 20131, "AT-4": 20153, "AT-5": 20132,
+    "AT-6": 20152, "AT-7": 20132, "AT-8": 20143, "AT-9": 20154,
+}
+
+
+def election_spending(transfers: DataFrame, elections: dict[str, int] = STATE_ELECTIONS) -> DataFrame:
+    """Each state's spending per quarter, set against its usual quarter.
+
+    Every state gets every quarter of the payments, with 0 where it paid nothing.
+    ``score`` is the distance from the state's mean in sample standard deviations.
+    """
+    rows = filter_transfer_types(transfers).filter((F.col("period") % 10).between(1, 4))
+    sums = rows.groupBy("federalState", "period").agg(money_sum().alias("paid"))
+    calendar = F.array(*[F.struct(F.lit(s).alias("federalState"), F.lit(q).alias("election")) for s, q in elections.items()])
+    grid = rows.select("period").distinct().select("period", F.inline(calendar))
+
+    def quarters(period: str):
+        return F.floor(F.col(period) / 10) * 4 + F.col(period) % 10
+
+    filled = grid.join(sums, ["federalState", "period"], "left").select(
+        "federalState",
+        "period",
+        (quarters("period") - quarters("election")).cast("int").alias("quarters_from_election"),
+        F.coalesce("paid", F.lit(0)).cast("decimal(28,2)").alias("amount"),
+    )
+    state = Window.partitionBy("federalState")
+    value = F.col("amount").cast("double")
+    spread = F.stddev_samp(value).over(state)
+    return filled.withColumn("score", F.when(spread > 0, (value - F.avg(value).over(state)) / spread))
+
+
 # --- (spark, tables_dir) jobs -------------------------------------------------
 
 
@@ -368,3 +381,8 @@ def payer_concentration(transfers: DataFrame) -> DataFrame:
 
 def run_payer_concentration(spark, tables_dir):
     return payer_concentration(transfers_table(spark, tables_dir))
+
+
+def run_election_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending of every state and quarter relative to the state's election."""
+    return election_spending(transfers_table(spark, tables_dir))

@@ -23,8 +23,9 @@ FEEDS = {"cumulative_player_stats": "player_stat_lines", "team_gamelogs": "gamel
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
 # A quoted field: a quote at the start of the line or after a comma, any run of
-# non-quotes or doubled quotes, and a closing quote before a comma or the end.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*"(?=,|$)'
+# non-quotes or doubled quotes, and a closing quote before a comma or the end. The run
+# gives nothing back, so a field of any length needs no more of the matcher's stack.
+_QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*+"(?=,|$)'
 
 
 def season_of(file: Column | str = "file") -> Column:
@@ -147,6 +148,12 @@ PLAYER_COLUMNS = ["season"] + [n for n, _, _ in PLAYER_FIELDS]
 PLAYER_FIELD_COUNT = 24
 
 
+def first_copies(data: DataFrame) -> DataFrame:
+    """Each line of a season once, at the smallest file and line number that has it."""
+    first = F.min(F.struct("file", "line_no")).alias("_at")
+    return data.groupBy("season", "line").agg(first).select("season", "_at.file", "_at.line_no", "line")
+
+
 def ingest_player_stats(lines: DataFrame, height_unit: str = "feet_dot_inches", on_error: str = "quarantine") -> Ingested:
     """Typed player-season rows from cumulative player-stat lines.
 
@@ -155,7 +162,7 @@ def ingest_player_stats(lines: DataFrame, height_unit: str = "feet_dot_inches",
     does not parse sends the line to quarantine (``on_error='fail'`` stops the
     job instead).
     """
-    return parse_player_stats(read_feed_lines(lines).dropDuplicates(["season", "line"]), height_unit, on_error)
+    return parse_player_stats(first_copies(read_feed_lines(lines)), height_unit, on_error)
 
 
 def parse_player_stats(data: DataFrame, height_unit: str = "feet_dot_inches", on_error: str = "quarantine") -> Ingested:
@@ -233,8 +240,7 @@ def ingest_team_games(lines: DataFrame, on_error: str = "quarantine") -> Ingeste
 
     Lines equal in season and text count once, so a retried file adds nothing.
     """
-    data = read_feed_lines(lines).dropDuplicates(["season", "line"])
-    return parse_team_games(data, on_error)
+    return parse_team_games(first_copies(read_feed_lines(lines)), on_error)
 
 
 def write_ingested(ingested: Ingested, path: str, mode: str = "errorifexists") -> str:

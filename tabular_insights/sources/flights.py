@@ -40,7 +40,7 @@ def read_weather(spark: SparkSession, path: str) -> DataFrame:
 
 
 FLIGHT_OUTPUT = [
-    "YEAR", "QUARTER", "MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "FL_DATE", "fl_date",
+    "YEAR", "QUARTER", "MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "FL_DATE", "flight_date",
     "AIRLINE_ID", "ORIGIN_AIRPORT_ID", "ORIGIN_STATE_ABR", "DEST_AIRPORT_ID", "CRS_DEP_TIME",
     "DEP_DELAY", "DEP_DELAY_NEW", "CRS_ARR_TIME", "CANCELLED", "DISTANCE", "DISTANCE_GROUP",
 ]
@@ -68,24 +68,24 @@ def flown_flights(df: DataFrame) -> DataFrame:
 
 
 def load_flights(df: DataFrame) -> DataFrame:
-    """Flown departures with scheduled hours and a parsed ``fl_date``.
+    """Flown departures with scheduled hours and a parsed ``flight_date``.
 
     ``CRS_DEP_TIME`` and ``CRS_ARR_TIME`` become hours (``HHMM div 100``);
     ``FL_DATE`` stays as delivered next to the parsed date. Repeats are kept.
     """
-    return select_renamed(flown_flights(df), FLIGHT_OUTPUT, {"_fl_date": "fl_date"})
+    return select_renamed(flown_flights(df), FLIGHT_OUTPUT, {"_fl_date": "flight_date"})
 
 
 WEATHER_OUTPUT = [
-    "STATION", "NAME", "DATE", "date", "AWND", "PRCP", "SNOW", "SNWD", "TAVG", "TMAX", "TMIN", "WESF",
+    "STATION", "NAME", "DATE", "weather_date", "AWND", "PRCP", "SNOW", "SNWD", "TAVG", "TMAX", "TMIN", "WESF",
     "WT01", "WT02", "WT03", "WT04", "WT05", "WT06", "WT07", "WT08", "WT11", "WT10",
 ]
 
 
 def load_weather(df: DataFrame) -> DataFrame:
-    """Every weather row, typed, plus ``date`` parsed from ``DATE``."""
+    """Every weather row, typed, plus ``weather_date`` parsed from ``DATE``."""
     typed = conform(df, WEATHER).withColumn("_date", parse_iso_date("DATE"))
-    return select_renamed(typed, WEATHER_OUTPUT, {"_date": "date"})
+    return select_renamed(typed, WEATHER_OUTPUT, {"_date": "weather_date"})
 
 
 def dated_weather(df: DataFrame) -> DataFrame:

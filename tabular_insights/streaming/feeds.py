@@ -132,15 +132,21 @@ def read_quarantine(spark: SparkSession, sink: FeedSink) -> DataFrame:
     return _read(spark, sink.quarantine, QUARANTINE_SCHEMA)
 
 
+def table_source(tables_dir: str, name: str) -> str:
+    """A table as a stream source. The braces make the path a glob pattern, which holds
+    for a single file and for a folder of parts alike."""
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def run_stream_player_stat_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the player-stat line table into a fresh table and returns it."""
     sink = FeedSink.under(scratch_path(spark, "player-stat-feed"))
-    start_player_stat_feed(spark, tables_dir, sink, pattern="player_stat_lines.parquet")
+    start_player_stat_feed(spark, table_source(tables_dir, "player_stat_lines"), sink)
     return read_players_table(spark, sink)
 
 
 def run_stream_team_game_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the team game-log line table into a fresh table and returns it."""
     sink = FeedSink.under(scratch_path(spark, "team-game-feed"))
-    start_team_game_feed(spark, tables_dir, sink, pattern="gamelog_lines.parquet")
+    start_team_game_feed(spark, table_source(tables_dir, "gamelog_lines"), sink)
     return read_team_games_table(spark, sink)

@@ -88,5 +88,7 @@ def start_spend_by_quarter(spark: SparkSession, source: str, table: str, checkpo
 def run_stream_spend_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the transfers table into a fresh running-totals table and returns it."""
     root = scratch_path(spark, "spend-by-quarter")
-    start_spend_by_quarter(spark, tables_dir, f"{root}/table", f"{root}/checkpoint", pattern="transfers.parquet")
+    # The braces make the table a glob pattern, which holds for one file and for a folder of parts.
+    source = f"{tables_dir.rstrip('/')}/{{transfers.parquet}}"
+    start_spend_by_quarter(spark, source, f"{root}/table", f"{root}/checkpoint")
     return read_spend_table(spark, f"{root}/table")

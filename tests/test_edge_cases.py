@@ -347,13 +347,8 @@ def test_written_tables_read_back(spark, root, scratch):
     assert back.exceptAll(res.rows).count() == 0 and res.rows.exceptAll(back).count() == 0
     flown = load_flights(spark.read.parquet(f"{root}/sf0.001/flights.parquet"))
     path = write_table(flown, f"{scratch}/flown", partition_by=["MONTH"])
-    assert spark.conf.get("spark.sql.caseSensitive") == "false"
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        back = spark.read.parquet(path)
-        assert back.count() == flown.count() and {"FL_DATE", "fl_date"} <= set(back.columns)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", "false")
+    back = spark.read.parquet(path)
+    assert back.count() == flown.count() and {"FL_DATE", "flight_date"} <= set(back.columns)
 
 
 @pytest.mark.parametrize("table", ["flights", "weather"])
@@ -444,3 +439,43 @@ def test_fill_missing_replaces_null_and_nan_in_numbers_only(spark):
     df = spark.createDataFrame([(None, float("nan"), None), (2, 1.5, "x")], "i int, d double, s string")
     got = [tuple(r) for r in fill_missing(df).orderBy("i").collect()]
     assert got == [(0, 0.0, None), (2, 1.5, "x")]
+
+
+def test_long_quoted_fields_are_counted(spark):
+    from tabular_insights.sources.feeds import field_count
+
+    # Made-up lines with one very long quoted field.
+    long = [("a," + '"' + "x," * 60_000 + '"' + ",b",), ("a," + '"' + '""' * 50_000 + '"' + ",b",)]
+    counts = spark.createDataFrame(long, "line string").select(field_count("line")).collect()
+    assert [c[0] for c in counts] == [3, 3]
+
+
+def test_quarantine_names_the_first_copy_of_a_line(spark):
+    header = "cumulative_player_stats/season=2016-2017-regular/"
+    rows = [(header + "b.csv", 2, "1,short"), (header + "a-retry.csv", 7, "1,short"), (header + "a-retry.csv", 3, "1,short")]
+    lines = spark.createDataFrame(rows, "file string, line_no int, line string").repartition(3)
+    found = ingest_player_stats(lines).quarantine.collect()
+    assert [(r.file, r.line_no) for r in found] == [(header + "a-retry.csv", 3)]
+
+
+def test_trend_of_equal_amounts_has_no_r2(spark):
+    from decimal import Decimal
+
+    from tabular_insights.plans.media import state_spend_trend
+
+    rows = [("o", "AT-6", "m", 2, period, Decimal("10.00")) for period in (20131, 20132, 20143, 20151, 20154)]
+    schema = "organisation string, federalState string, media string, transferType int, period int, amount decimal(18,2)"
+    metrics = {r["name"]: r["value"] for r in state_spend_trend(spark.createDataFrame(rows, schema))[0].collect()}
+    assert metrics["r2"] is None and abs(metrics["rmse"]) < 1e-9 and abs(metrics["year"]) < 1e-9
+
+
+def test_settled_clusters_are_stable_after_a_single_fit_step(spark):
+    from tabular_insights.operators.clustering import centres_of, settle, squared_distance
+
+    xs = [0.0, 1.0, 2.0, 3.0, 10.0, 11.0, 12.0, 30.0, 31.0, 45.0]
+    start = spark.createDataFrame([([x], k % 3) for k, x in enumerate(xs)], "x array<double>, cluster int")
+    settled = settle(start)
+    centres = {r["cluster"]: r["centre"][0] for r in centres_of(settled).collect()}
+    for row in settled.collect():
+        own = abs(row["x"][0] - centres[row["cluster"]])
+        assert all(own <= abs(row["x"][0] - c) + 1e-9 for c in centres.values())

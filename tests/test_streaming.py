@@ -109,3 +109,19 @@ def test_continuous_trigger_drains_and_stops(spark, root, scratch):
     got = read_spend_table(spark, f"{scratch}/table")
     expected = t.groupBy("period", "transferType").agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_streams_read_tables_stored_as_folders(spark, root, scratch):
+    from tabular_insights.streaming.feeds import run_stream_player_stat_feed, run_stream_team_game_feed
+    from tabular_insights.streaming.spend import run_stream_spend_by_quarter
+
+    jobs = {
+        "transfers": run_stream_spend_by_quarter,
+        "player_stat_lines": run_stream_player_stat_feed,
+        "gamelog_lines": run_stream_team_game_feed,
+    }
+    for name, job in jobs.items():
+        spark.read.parquet(f"{root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        from_file, from_folder = job(spark, f"{root}/sf0.001"), job(spark, scratch)
+        assert from_folder.count() > 0
+        assert_same_rows(from_folder.collect(), from_file.collect())
