@@ -33,17 +33,23 @@ END_ID = 0
 # Ids after which a segment is closed. A longer document has a segment of its own.
 SEGMENT_IDS = 1_000_000
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 # How byte-level BPE cuts a text before it merges bytes: contractions, letters, digits and
 # other signs with at most one leading space, and white space.
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+END_MARKS = (".", ",")
+# Byte-level vocabularies spell bytes as visible signs: printable Latin-1 bytes stand for
+# themselves, the others for the characters from 256 on, in order.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
 # Where a space does not begin a word of its own, a text is encoded as a whole.
 IRREGULAR = re.compile(r" \s|\x00|<\|")
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of each word.
+    """Encodes texts with a byte-level BPE definition, word by word, and
+    remembers the ids of each word.
 
     Byte-level BPE never merges across the words of its split pattern, so the ids of a
     text are those of its words in turn. Natural text repeats most of its words, which
@@ -53,8 +59,15 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.merge = self.tokenizer.model.tokenize
+        self.spelled = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
 
+    def _word(self, word: str) -> bytes:
+        """The ids of one word, straight from the library's merges."""
+        found = self.merge(word.encode().decode("latin-1").translate(BYTE_SIGNS))
+        return b"".join([self.spelled[token.id] for token in found])
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
@@ -63,29 +76,40 @@ class WordEncoder:
         known = self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        cut = {piece: WORD_PATTERN.findall(piece) for piece in pieces if piece not in known}
-        new = list({word for words in cut.values() for word in words if word not in known})
-        known.update(zip(new, self._whole(new)))
+        cut = {piece: words_of(piece) for piece in pieces}
         for piece, words in cut.items():
+            for word in words:
+                if word not in known:
+                    known[word] = self._word(word)
             if len(words) != 1:
                 known[piece] = b"".join([known[word] for word in words])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as a little-endian array."""
-        out: list[bytes] = []
         known = self.known
-        for text in texts:
-            if IRREGULAR.search(text):
-                out += self._whole([text])
-                continue
-            pieces = text.replace(" ", "\x00 ").split("\x00")
+        regular = [None if IRREGULAR.search(text) else text.replace(" ", "\x00 ").split("\x00") for text in texts]
+        found = [None if pieces is None else [*map(known.get, pieces)] for pieces in regular]
+        gaps = [n for n, ids in enumerate(found) if ids is not None and None in ids]
+        if gaps:
+            self._learn({piece for n in gaps for piece, ids in zip(regular[n], found[n]) if ids is None})
+        for n in gaps:
             try:
-                ids = b"".join([known[piece] for piece in pieces])
-            except KeyError:
-                self._learn(set(pieces))
-                ids = b"".join([known[piece] for piece in pieces])
-            out.append(ids)
-        return out
+                found[n] = [known[piece] for piece in regular[n]]
+            except KeyError:  # the words were forgotten to make room
+                self._learn(set(regular[n]))
+                found[n] = [known[piece] for piece in regular[n]]
+        return [self._whole([text])[0] if ids is None else b"".join(ids) for text, ids in zip(texts, found)]
+
+
+def words_of(piece: str) -> list[str]:
+    """The words into which the split pattern cuts a piece with at most one space, its
+    first character."""
+    body = piece[1:] if piece[:1] == " " else piece
+    if body.isalpha():
+        return [piece]
+    if body[-1:] in END_MARKS and body[:-1].isalpha():
+        return [piece[:-1], piece[-1]]
+    return WORD_PATTERN.findall(piece)
 
 
 @lru_cache(maxsize=1)
