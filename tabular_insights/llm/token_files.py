@@ -33,7 +33,7 @@ END_ID = 0
 # Ids after which a segment is closed. A longer document has a segment of its own.
 SEGMENT_IDS = 1_000_000
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 
 # How byte-level BPE cuts a text before it merges bytes: contractions, letters, digits and
 # other signs with at most one leading space, and white space.
@@ -43,8 +43,7 @@ END_MARKS = (".", ",")
 # themselves, the others for the characters from 256 on, in order.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
-# Where a space does not begin a word of its own, a text is encoded as a whole.
-IRREGULAR = re.compile(r" \s|\x00|<\|")
+SPACES_AFTER_SPACE = re.compile(r" \s")
 
 
 class WordEncoder:
@@ -87,7 +86,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as a little-endian array."""
         known = self.known
-        regular = [None if IRREGULAR.search(text) else text.replace(" ", "\x00 ").split("\x00") for text in texts]
+        regular = [None if irregular(text) else text.replace(" ", "\x00 ").split("\x00") for text in texts]
         found = [None if pieces is None else [*map(known.get, pieces)] for pieces in regular]
         gaps = [n for n, ids in enumerate(found) if ids is not None and None in ids]
         if gaps:
@@ -101,6 +100,18 @@ class WordEncoder:
         return [self._whole([text])[0] if ids is None else b"".join(ids) for text, ids in zip(texts, found)]
 
 
+def irregular(text: str) -> bool:
+    """Whether some space does not begin a word of its own, or a special token may occur.
+
+    Such a text is encoded as a whole.
+    """
+    if "\x00" in text or "<|" in text or "  " in text or " \n" in text:
+        return True
+    if text.isascii() and not any(sign in text for sign in "\t\r\x0b\x0c\x1c\x1d\x1e\x1f"):
+        return False
+    return SPACES_AFTER_SPACE.search(text) is not None
+
+
 def words_of(piece: str) -> list[str]:
     """The words into which the split pattern cuts a piece with at most one space, its
     first character."""
