@@ -24,8 +24,9 @@ from tabular_insights.session import cached, read_table
 
 SYMBOLS = "#*$%&|<>"
 BASE_FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Documents that the trial runs look at.
+# Documents that the trial runs look at, and the longest text among them.
 SAMPLE_ROWS = 2_000
+SAMPLE_CHARS = 10_000
 
 
 @dataclass(frozen=True)
@@ -139,15 +140,24 @@ def default_rules(text: str = "text") -> list[Rule]:
     ]
 
 
-def order_by_yield(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Sort rules by documents rejected per second, measured on ``sample_rows`` rows."""
-    with cached(docs.limit(sample_rows)) as sample:
+def order_by_yield(docs: DataFrame, rules: list[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """Sort rules by documents rejected per second, measured on ``sample_rows`` rows.
+
+    The sample is the first documents of at most ``SAMPLE_CHARS`` code points. ``take``
+    stops reading once it has them, however many files the table has. Each rule runs
+    twice and the shorter time counts, so that compiling it does not.
+    """
+    short = docs.where(F.coalesce(F.char_length(text), F.lit(0)) <= SAMPLE_CHARS).take(sample_rows)
+    with cached(with_base_features(docs.sparkSession.createDataFrame(short, docs.schema), text)) as sample:
         sample.count()
         worth = {}
         for rule in rules:
-            start = time.perf_counter()
-            rejected = sample.where(rule.rejects).count()
-            worth[rule.name] = rejected / (time.perf_counter() - start)
+            times = []
+            for _ in range(2):
+                start = time.perf_counter()
+                rejected = sample.where(rule.rejects).count()
+                times.append(time.perf_counter() - start)
+            worth[rule.name] = rejected / min(times)
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
@@ -159,7 +169,7 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None, text: str = "text",
     get the same verdict; an empty table gives an empty result.
     """
     counted = with_base_features(docs, text)
-    ordered = order_by_yield(counted, default_rules(text) if rules is None else rules, sample_rows)
+    ordered = order_by_yield(docs, default_rules(text) if rules is None else rules, text, sample_rows)
     rejected = reduce(lambda chain, rule: chain.when(rule.rejects, True), ordered, F.when(base_failed(), True))
     return counted.withColumns({"base_failed": base_failed(), "kept": ~rejected.otherwise(False)})
 
