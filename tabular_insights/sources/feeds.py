@@ -13,10 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import parse_height, position_code
+from ..operators.joins import broadcast_if_small
+from ..session import materialize
 
 FEEDS = {"cumulative_player_stats": "player_stat_lines", "team_gamelogs": "gamelog_lines"}
 
@@ -43,15 +45,27 @@ def field_count(line: Column | str = "line") -> Column:
 def scan_landed_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """``(file, line_no, line)`` from the landed files of one feed.
 
-    Each file is read whole and exploded into numbered lines, so line numbers
-    are exact; season files are bounded by the feed's batch size.
+    Large files are read in splits. A line's number is its place within its split
+    plus the lines of the splits before it; only one count per split is added up.
     """
     base = root.rstrip("/")
-    raw = spark.read.text(f"{base}/{feed}/season=*/", wholetext=True)
-    path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(path, rf"({feed}/season=.*)$", 1)
-    lines = raw.select(rel.alias("file"), F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
-    return lines.filter(F.col("line") != "").select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    raw = spark.read.text(f"{base}/{feed}/season=*/", lineSep="\n")
+    rel = F.regexp_extract(F.col("_metadata.file_path"), rf"({feed}/season=.*)$", 1)
+    # Ids of the rows of a split are consecutive. They depend on how the files were dealt
+    # to tasks, so they are written once for both uses below.
+    read = materialize(
+        raw.select(
+            rel.alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            F.regexp_replace("value", r"\r$", "").alias("line"),
+        )
+    )
+    splits = read.groupBy("file", "split").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_id") + 1).alias("shift"))
+    numbered = read.filter(F.col("line") != "").join(broadcast_if_small(starts), ["file", "split"])
+    return numbered.select("file", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def read_feed_lines(lines: DataFrame, seasons: Sequence[str] | None = None) -> DataFrame:
