@@ -31,12 +31,13 @@ def metrics_of(df: DataFrame, aggs: Mapping[str, Column]) -> DataFrame:
     return metric_table(df.agg(*[c.alias(n) for n, c in aggs.items()]))
 
 
-def regression_aggs(label: str = "label", prediction: str = "prediction", prefix: str = "") -> dict[str, Column]:
-    """RMSE, MSE and R-squared (1 - SSE / SST) as aggregate expressions."""
-    err = F.col(label) - F.col(prediction)
-    n = F.count(F.lit(1))
+def regression_aggs(label: str = "label", prediction: str = "prediction", prefix: str = "", rows: Column | None = None) -> dict[str, Column]:
+    """RMSE, MSE and R-squared (1 - SSE / SST) as aggregate expressions, over rows
+    where ``rows`` holds."""
+    t = rows if rows is not None else F.lit(True)
+    err = F.when(t, F.col(label) - F.col(prediction))
     mse = F.avg(err * err)
-    sst = F.var_pop(F.col(label)) * n
+    sst = F.var_pop(F.when(t, F.col(label))) * F.count_if(t)
     return {
         f"{prefix}rmse": F.sqrt(mse),
         f"{prefix}mse": mse,
@@ -61,9 +62,11 @@ def error_summary(scored: DataFrame, label: str = "label", prediction: str = "pr
     )
 
 
-def rounded_mae(scored: DataFrame, label: str = "label", prediction: str = "prediction", digits: int = 1) -> Column:
-    """Mean of ``|round(label) - round(prediction)|``, rounding half away from zero."""
-    return F.avg(F.abs(round_half_up(label, digits) - round_half_up(prediction, digits)))
+def rounded_mae(label: str = "label", prediction: str = "prediction", digits: int = 1, rows: Column | None = None) -> Column:
+    """Mean of ``|round(label) - round(prediction)|``, rounding half away from zero,
+    over rows where ``rows`` holds."""
+    error = F.abs(round_half_up(label, digits) - round_half_up(prediction, digits))
+    return F.avg(error if rows is None else F.when(rows, error))
 
 
 def classification_aggs(label: str = "label", prediction: str = "prediction", test: Column | None = None) -> dict[str, Column]:
@@ -89,9 +92,10 @@ def accuracy_report(scored: DataFrame, label: str = "label", prediction: str = "
     return metrics_of(scored, classification_aggs(label, prediction))
 
 
-def threshold_hits(scored: DataFrame, cutoff: float = 0.5, label: str = "label", prediction: str = "prediction") -> dict[str, Column]:
-    """Late rows and late rows scored at least ``cutoff``, as aggregate expressions."""
-    late = F.col(label) == 1
+def threshold_hits(cutoff: float = 0.5, label: str = "label", prediction: str = "prediction", rows: Column | None = None) -> dict[str, Column]:
+    """Late rows and late rows scored at least ``cutoff``, as aggregate expressions over
+    rows where ``rows`` holds."""
+    late = F.col(label) == 1 if rows is None else rows & (F.col(label) == 1)
     return {"late": F.count_if(late), "hits": F.count_if(late & (F.col(prediction) >= cutoff))}
 
 
@@ -167,6 +171,8 @@ def tree_rules(spark: SparkSession, model, features: Sequence[str]) -> DataFrame
     )
 
 
-def classification_error(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> Column:
-    """1 minus the share of correct rows, as an aggregate expression."""
-    return F.lit(1.0) - F.avg((F.col(label) == F.col(prediction)).cast("double"))
+def classification_error(label: str = "label", prediction: str = "prediction", rows: Column | None = None) -> Column:
+    """1 minus the share of correct rows, as an aggregate expression over rows where
+    ``rows`` holds."""
+    correct = (F.col(label) == F.col(prediction)).cast("double")
+    return F.lit(1.0) - F.avg(correct if rows is None else F.when(rows, correct))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -51,7 +52,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     try:
         target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without RDD access (Spark Connect) leave partitioning to Spark.
         return df
     if current >= target:

@@ -22,6 +22,8 @@ from ..operators.evaluation import (
     classification_aggs,
     coefficient_table,
     error_summary,
+    regression_aggs,
+    rounded_mae,
     importance_table,
     tree_rules,
 )
@@ -89,14 +91,11 @@ def points_linear(players: DataFrame, train: float = 0.5, seed: int = 42) -> Fit
     spark = players.sparkSession
     data, model, scored, train_mean = _fit_regression(players, LINEAR_PLAYER_FEATURES, lambda d: fit_linear(d), train, seed)
     tr = F.col("is_train")
-    err = F.col("label") - F.col("prediction")
     aggs = _test_errors(scored, train_mean)
     aggs = {
         "train_rows": aggs["train_rows"],
         "test_rows": aggs["test_rows"],
-        "train_rmse": F.sqrt(F.avg(F.when(tr, err * err))),
-        "train_mse": F.avg(F.when(tr, err * err)),
-        "train_r2": F.lit(1.0) - F.try_divide(F.sum(F.when(tr, err * err)), F.var_pop(F.when(tr, F.col("label"))) * F.count_if(tr)),
+        **regression_aggs(prefix="train_", rows=tr),
         "test_mae": aggs["test_mae"],
         "baseline_mae": aggs["baseline_mae"],
     }
@@ -138,12 +137,11 @@ def points_tree_rounded(players: DataFrame, train: float = 0.5, seed: int = 42,
         players, ROUNDED_TREE_PLAYER_FEATURES, lambda d: fit_tree_regressor(d, depth=depth, bins=bins, seed=seed), train, seed
     )
     te = ~F.col("is_train")
-    rounded = F.abs(round_half_up("label", 1) - round_half_up("prediction", 1))
     row = scored.agg(
         F.count(F.lit(1)).alias("players"),
         F.count_if(~te).alias("train_rows"),
         F.count_if(te).alias("test_rows"),
-        F.avg(F.when(te, rounded)).alias("rounded_mae"),
+        rounded_mae(rows=te).alias("rounded_mae"),
     ).first().asDict()
     metrics = _metrics(spark, row)
     data.unpersist()

@@ -21,9 +21,11 @@ from ..operators.aggregates import describe_columns
 from ..operators.evaluation import (
     area_under_roc,
     classification_aggs,
+    classification_error,
     coefficient_table,
     importance_table,
-    metric_table,
+    regression_aggs,
+    threshold_hits,
     tree_rules,
 )
 from ..operators.features import assemble_features, decode_labels, index_labels
@@ -159,7 +161,6 @@ def classify(
     With ``index_label`` the label is indexed by descending frequency over all
     examples before the fit, and predictions are decoded back to the label.
     """
-    spark = examples.sparkSession
     pred_col = "prediction"
     indexer = None
     prepare = None
@@ -184,12 +185,9 @@ def classify(
     aggs = {"train_rows": F.count_if(F.col("is_train"))} | classification_aggs("label", pred_col, test)
     if extra:
         aggs |= extra
-    metrics = _eager_metrics(scored, aggs)
     if index_label:
-        acc = metrics.filter("metric = 'accuracy'").first()["value"]
-        metrics = metrics.unionByName(
-            spark.createDataFrame([("test_error", None if acc is None else 1 - acc / 100.0)], "metric string, value double")
-        )
+        aggs["test_error"] = classification_error("label", pred_col, test)
+    metrics = _eager_metrics(scored, aggs)
     data.unpersist()
     return FitResult(metrics, model, scored.filter(test), list(features))
 
@@ -203,15 +201,11 @@ def delay_linear(flights, weather, threshold=35, train=0.2, seed=42, state="CA")
     ex = delay_examples(flights, weather, state, "all", threshold, train, seed)
     data, model, scored = fit_and_score(ex, NO_MONTH_FEATURES, lambda d: fit_linear(d))
     is_tr = F.col("is_train")
-    err = F.col("label") - F.col("prediction")
     aggs = {
         "train_rows": F.count_if(is_tr),
         "test_rows": F.count_if(~is_tr),
-        "rmse": F.sqrt(F.avg(F.when(is_tr, err * err))),
-        "mse": F.avg(F.when(is_tr, err * err)),
-        "r2": F.lit(1.0) - F.try_divide(F.sum(F.when(is_tr, err * err)), F.var_pop(F.when(is_tr, F.col("label"))) * F.count_if(is_tr)),
-        "late": F.count_if(~is_tr & (F.col("label") == 1)),
-        "hits": F.count_if(~is_tr & (F.col("label") == 1) & (F.col("prediction") >= 0.5)),
+        **regression_aggs(rows=is_tr),
+        **threshold_hits(rows=~is_tr),
     }
     metrics = _eager_metrics(scored, aggs)
     data.unpersist()
@@ -271,13 +265,10 @@ def delay_tree_regression(flights, months=(1, 2, 3), threshold=35, train=0.7, se
     ex = delay_examples(flights, None, None, "all", threshold, train, seed, months=months)
     data, model, scored = fit_and_score(ex, SCHEDULE_FEATURES, lambda d: fit_tree_regressor(d, depth=depth, bins=bins, seed=seed))
     te = ~F.col("is_train")
-    err = F.col("label") - F.col("prediction")
     aggs = {
         "train_rows": F.count_if(~te),
         "test_rows": F.count_if(te),
-        "test_rmse": F.sqrt(F.avg(F.when(te, err * err))),
-        "test_mse": F.avg(F.when(te, err * err)),
-        "test_r2": F.lit(1.0) - F.try_divide(F.sum(F.when(te, err * err)), F.var_pop(F.when(te, F.col("label"))) * F.count_if(te)),
+        **regression_aggs(prefix="test_", rows=te),
         "test_label_mean": F.avg(F.when(te, F.col("label"))),
     }
     metrics = _eager_metrics(scored, aggs)
@@ -306,16 +297,47 @@ def score_delay_examples(flights, weather, intercept: float, coefficients, thres
     return ex.select("STATION", "fl_date", "label", pred.alias("prediction"))
 
 
-def late_flag_counts(scored: DataFrame, cutoff: float = 0.5) -> DataFrame:
-    """Late examples and late examples scored at least ``cutoff``."""
-    late = F.col("label") == 1
-    return metric_table(scored.agg(F.count_if(late).alias("late"), F.count_if(late & (F.col("prediction") >= cutoff)).alias("hits")))
+def flight_weather_profile(flights, weather, threshold=35, state="CA") -> DataFrame:
+    """Summary statistics of the label and the 24 features over all-station examples.
+
+    An example is a flight with one station's weather of its date. Flights and weather are
+    summarised per date first; a date then counts as often as it has such pairs, so the
+    pairs themselves are never built. Statistics of no examples are NULL, with count 0.
+    """
+    names = ["label", *ALL_FEATURES]
+    departures = delay_examples(flights, None, state, "all", threshold)
+    stations = station_weather(weather).select(F.col("_date").alias("fl_date"), *[F.col(c).cast("double").alias(c) for c in WEATHER_FEATURES])
+    sides = [
+        _summaries_by_date(departures, ["label", *SCHEDULE_FEATURES], "departures"),
+        _summaries_by_date(stations.na.fill(0, subset=WEATHER_FEATURES), WEATHER_FEATURES, "stations"),
+    ]
+    days = sides[0].join(sides[1], "fl_date").select(
+        (F.col("departures_n") * F.col("stations_n")).alias("n"), F.inline(F.concat("departures_of", "stations_of"))
+    )
+    # Distances from the column's minimum keep the sums of squares exact for constant columns.
+    lowest = days.withColumn("low", F.min("min").over(Window.partitionBy("column"))).withColumn("above", F.col("mean") - F.col("low"))
+    count, above = F.sum("n"), F.sum(F.col("n") * F.col("above"))
+    squares = F.sum(F.col("n") * (F.col("variance") + F.col("above") * F.col("above"))) - above * above / count
+    summary = lowest.groupBy("column").agg(
+        count.alias("count"),
+        (F.min("low") + above / count).alias("mean"),
+        F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), count - 1)).alias("stddev"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+    )
+    listed = flights.sparkSession.createDataFrame(list(enumerate(names)), "position int, column string")
+    ordered = listed.join(summary, "column", "left").orderBy("position")
+    return ordered.select("column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "stddev", "min", "max")
 
 
-def flight_weather_profile(flights, weather, threshold=35, state="CA") -> DataFrame:
-    """Summary statistics of the label and the 24 features over all-station examples."""
-    ex = delay_examples(flights, weather, state, "all", threshold)
-    return describe_columns(ex, ["label", *ALL_FEATURES])
+def _summaries_by_date(df: DataFrame, cols, name: str) -> DataFrame:
+    """Rows of each date (``<name>_n``) and the moments of its columns (``<name>_of``)."""
+    values = [(c, F.col(c).cast("double")) for c in cols]
+    moments = [
+        F.struct(F.lit(c).alias("column"), F.avg(x).alias("mean"), F.var_pop(x).alias("variance"), F.min(x).alias("min"), F.max(x).alias("max"))
+        for c, x in values
+    ]
+    return df.where("fl_date is not null").groupBy("fl_date").agg(F.count(F.lit(1)).alias(f"{name}_n"), F.array(*moments).alias(f"{name}_of"))
 
 
 def daily_weather(weather: DataFrame, stations: str = "all") -> DataFrame:
