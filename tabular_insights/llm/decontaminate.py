@@ -12,7 +12,8 @@ bounds of all passages of a batch are summed together with array operations inst
 moving one cursor at a time; what is skipped and what is found are the same.
 
 A retrieved item counts as leaked when the passage holds enough of the five-word
-shingles of its question and of its answer.
+shingles of its question and of its answer. Parts with few or no such shingles are also
+looked for word by word.
 """
 
 from __future__ import annotations
@@ -65,10 +66,37 @@ def split_item(text: str) -> tuple[list[bytes], list[bytes]]:
 
 
 def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    """Distinct runs of five words; fewer words form one shingle, none gives none."""
+    """Distinct runs of five words; fewer words give none."""
+    return {tuple(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}
+
+
+def changed_words(part: list[bytes], passage: list[bytes]) -> int:
+    """Fewest words to replace, insert or remove so that ``part`` is a run of ``passage``."""
+    above = [0] * (len(passage) + 1)
+    for row, word in enumerate(part, 1):
+        line = [row]
+        for k, other in enumerate(passage):
+            line.append(min(above[k] + (word != other), above[k + 1] + 1, line[k] + 1))
+        above = line
+    return min(above)
+
+
+def held_share(part: tuple[list[bytes], set], passage: list[bytes], held: set) -> float:
+    """Share of a part, given as words and shingles, that a passage holds; 1 for no words.
+
+    One changed word breaks up to five shingles, which can be all that a short part has.
+    A part that stands in the passage with at most one word changed therefore counts by
+    its words. Under five words, that reaches ``OVERLAP`` for exact copies alone.
+    """
+    words, own = part
     if not words:
-        return set()
-    return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))}
+        return 1.0
+    share = len(own & held) / len(own) if own else 0.0
+    if share < OVERLAP and len(own - held) <= SHINGLE and len(set(words).difference(passage)) <= 1:
+        changed = changed_words(words, passage)
+        if changed <= 1:
+            return max(share, 1 - changed / len(words))
+    return share
 
 
 class ItemIndex:
@@ -78,7 +106,7 @@ class ItemIndex:
         parsed = [(item_id, *split_item(text)) for item_id, text in items]
         parsed = sorted((p for p in parsed if p[1] or p[2]), key=lambda p: len(p[1]) + len(p[2]))
         self.ids = [p[0] for p in parsed]
-        self.parts = [(shingles(q), shingles(a), shingles(q + a)) for _, q, a in parsed]
+        self.parts = [tuple((words, shingles(words)) for words in (q, a, q + a)) for _, q, a in parsed]
         words = [q + a for _, q, a in parsed]
         self.longest = max(map(len, words), default=0)
         self.terms = {w: t for t, w in enumerate(sorted({w for ws in words for w in ws}))}
@@ -183,10 +211,10 @@ def leaks_in(texts: list[str], index: ItemIndex) -> list[tuple[int, int, int, fl
     for half, item, score in index.candidates(np.concatenate(halves), np.concatenate(terms), base):
         number = int(np.searchsorted(firsts, half, "right")) - 1
         start = (half - int(firsts[number])) * size
-        passage = shingles(words[number][start : start + 2 * size])
-        question, answer, whole = index.parts[item]
-        shares = [len(part & passage) / len(part) if part else 1.0 for part in (question, answer)]
-        if len(whole & passage) >= OVERLAP * len(whole) and min(shares) >= OVERLAP:
+        passage = words[number][start : start + 2 * size]
+        held = shingles(passage)
+        *shares, whole = (held_share(part, passage, held) for part in index.parts[item])
+        if min(*shares, whole) >= OVERLAP:
             best = found.get((number, item))
             if best is None or score > best[3]:
                 found[number, item] = (number, item, start, score * RETRIEVE, *shares)

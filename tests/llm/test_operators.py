@@ -110,6 +110,25 @@ def test_leaked_items_are_found_and_clean_documents_left_alone(spark):
     assert decontaminate.find_leaks(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("question, answer", [(20, 1), (20, 2), (20, 3), (20, 4), (1, 20), (4, 20), (2, 2), (3, 0), (20, 5), (20, 8)])
+def test_items_with_short_parts_are_found(question, answer):
+    rng = random.Random(question * 100 + answer)
+    words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    parts = [rng.sample(words, n) for n in (question, answer)]
+    index = decontaminate.ItemIndex([(7, ". ".join(" ".join(p).capitalize() for p in parts if p) + "."), (8, " ".join(rng.sample(words, 30)))])
+    before, after = (" ".join(rng.choices(["other", "text", "around"], k=200)) for _ in range(2))
+
+    def found(*parts):
+        text = " ".join([before, *(w for p in parts for w in p), after])
+        return [index.ids[item] for _, item, *_ in decontaminate.leaks_in([text], index)]
+
+    assert found(*parts) == [7]
+    if answer:
+        assert found(parts[0]) == found(parts[1]) == []
+        one_changed = [*parts[1][:-2], "changed", *parts[1][-1:]] if answer > 1 else ["changed"]
+        assert found(parts[0], one_changed) == ([7] if answer >= 5 else [])
+
+
 def test_quality_counts_equal_brute_force(spark):
     rng = random.Random(2)
     texts = [(k, "\n".join(" ".join(rng.choices(["a", "b,", "c#", "é$"], k=rng.randrange(9))) for _ in range(rng.randrange(12)))) for k in range(80)]
