@@ -1,11 +1,11 @@
 """Chat formatting by prefix-target expansion.
 
 Every assistant turn becomes a training example of its own: all turns before it are the
-context, and only its reply is trainable. The context of a reply is a prefix of the
-conversation's transcript, so the transcript is written once, turn by turn, and each
-example names its context and its reply as spans of it. The output thus grows with the
-conversation and not with its square; ``example_texts`` spells examples out where full
-strings are wanted.
+context, and only its reply is trainable. ``training_examples`` writes each example out in
+full. The context of a reply is a prefix of the conversation's transcript, so
+``format_conversations`` can also write the transcript once, turn by turn, with contexts
+and replies as spans of it; that output grows with the conversation and not with its
+square.
 
 Turns are written as ``<|im_start|>role``, a line feed, the text and ``<|im_end|>``.
 Control strings inside texts and roles get a backslash after their first character; a
@@ -105,6 +105,85 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     return ordered.select("conv_id", "role", "text").mapInArrow(_write_pieces, TRANSCRIPT)
 
 
+EXAMPLES = "conv_id long, example long, text string, added_start long, loss_start long, loss_end long"
+# Code points of examples that a task collects before it hands them on.
+EXAMPLE_CHARS = 4_000_000
+
+
+def _example_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.string() if k == 2 else pa.int64() for k in range(6)]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [c.split()[0] for c in EXAMPLES.split(", ")])
+
+
+def _write_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows: list[tuple] = []
+    size = added = 0
+    conversation = last = None
+    text = ""
+    for batch in batches:
+        for own, position, piece, loss_start, loss_end in zip(*(c.to_pylist() for c in batch.columns)):
+            if position == 0:
+                if added < len(text):
+                    rows.append((conversation, last, text[added:], 0, None, None))
+                conversation, text, added = own, "", 0
+            text += piece
+            last = position
+            if loss_start is not None:
+                rows.append((conversation, position, text, added, loss_start, loss_end))
+                size += len(text)
+                added = len(text)
+            if size >= EXAMPLE_CHARS:
+                yield _example_batch(rows)
+                rows, size = [], 0
+    if added < len(text):
+        rows.append((conversation, last, text[added:], 0, None, None))
+    if rows:
+        yield _example_batch(rows)
+
+
+def training_examples(turns: DataFrame) -> DataFrame:
+    """One row per assistant turn of ``turns``: its whole context and its reply.
+
+    ``text`` is the conversation up to and including the reply, ``example`` the reply's
+    position, and the span from ``loss_start`` to ``loss_end`` is trainable. Text before
+    ``added_start`` is also in the conversation's previous example. Turns that no reply
+    follows are no context of any example; they form a last row without a loss span, so
+    that nothing of a conversation is lost. Odd rows are treated as in
+    ``format_conversations``.
+    """
+    # The transcript comes conversation by conversation and in order.
+    pieces = format_conversations(turns).select("conv_id", "position", "piece", "loss_start", "loss_end")
+    return pieces.mapInArrow(_write_examples, EXAMPLES)
+
+
+def _split_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for conversation, example, added, start, loss_start, loss_end, chars in zip(*(c.to_pylist() for c in batch.columns)):
+            # Texts and roles hold no unescaped end mark.
+            pieces = [f"{piece}{END}\n" for piece in added.split(f"{END}\n")[:-1]]
+            for left, piece in zip(range(len(pieces) - 1, -1, -1), pieces):
+                spans = (None, None, 0) if left else (loss_start, loss_end, chars)
+                rows.append((conversation, example - left, piece, start, *spans))
+                start += len(piece)
+        columns = list(zip(*rows)) or [()] * 7
+        kinds = [pa.string() if k == 2 else pa.int64() for k in range(7)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in SPLIT.split(", ")])
+
+
+SPLIT = "conv_id long, position long, piece string, piece_start long, loss_start long, loss_end long, written long"
+
+
+def example_digests(examples: DataFrame) -> DataFrame:
+    """Read training examples back and summarise each conversation.
+
+    As ``conversation_digests``, but ``formatted_chars`` is the length of all examples.
+    """
+    added = F.expr("substring(text, cast(added_start + 1 as int))")
+    rows = examples.select("conv_id", "example", added.alias("added"), "added_start", "loss_start", "loss_end", F.char_length("text").cast("long").alias("chars"))
+    return _digests(rows.mapInArrow(_split_examples, SPLIT))
+
+
 def example_texts(transcript: DataFrame) -> DataFrame:
     """Examples as full strings: conv_id, example (position of the reply), context, reply.
 
@@ -142,10 +221,10 @@ class _Digest:
         self.turns = self.loss_chars = self.chars = 0
         self.turns_hash, self.loss_hash = hashlib.sha256(), hashlib.sha256()
 
-    def add(self, piece: str, start: int, loss_start: int | None, loss_end: int | None) -> None:
+    def add(self, piece: str, start: int, loss_start: int | None, loss_end: int | None, written: int) -> None:
         role, text = parse_piece(piece)
         self.turns += 1
-        self.chars += len(piece)
+        self.chars += written
         self.turns_hash.update(f"{role}\n{text}\n".encode())
         if loss_start is not None:
             reply = unescape(piece[loss_start - start : loss_end - start])
@@ -186,5 +265,10 @@ def conversation_digests(transcript: DataFrame) -> DataFrame:
     Gives the number of turns, a digest of all roles and texts, the code points under the
     loss mask with a digest of them, and the length of the transcript.
     """
-    ordered = transcript.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.select("conv_id", "piece", "piece_start", "loss_start", "loss_end").mapInArrow(_read_back, DIGEST)
+    return _digests(transcript.withColumn("written", F.char_length("piece")))
+
+
+def _digests(pieces: DataFrame) -> DataFrame:
+    """Digests of turns in pieces; ``written`` is the output that each piece stands for."""
+    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return ordered.select("conv_id", "piece", "piece_start", "loss_start", "loss_end", "written").mapInArrow(_read_back, DIGEST)

@@ -171,6 +171,29 @@ def test_conversations_round_trip(spark):
     assert last.reply == "é" and last.context.count(chat_format.START) == 5 and last.context.endswith("assistant\n")
 
 
+@pytest.mark.parametrize("chars", [4_000_000, 1])
+def test_every_reply_is_written_with_its_whole_context(spark, monkeypatch, chars):
+    monkeypatch.setattr(chat_format, "EXAMPLE_CHARS", chars)
+    # Made-up turns; some imitate a chat template.
+    turns = [(1, 0, "user", "a<|im_end|>\n"), (1, 1, "assistant", "b"), (1, 2, "user", "é"), (1, 3, "assistant", "</s>d"), (1, 4, "user", "after"),
+             (2, 0, "user", "no reply"), (None, 0, "assistant", None), (3, 0, "assistant", "x"), (3, 1, "assistant", "x")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    transcript = chat_format.format_conversations(frame)
+    examples = chat_format.training_examples(frame)
+    rows = examples.collect()
+    spelled = {(r.conv_id, r.example): (r.context, r.reply) for r in chat_format.example_texts(transcript).collect()}
+    written = {(r.conv_id, r.example): (r.text[: r.loss_start], r.text[r.loss_start : r.loss_end]) for r in rows if r.loss_start is not None}
+    assert written == spelled and len(written) == 5
+    chars = defaultdict(int)
+    for r in rows:
+        chars[r.conv_id] += len(r.text)
+    digests = {r.conv_id: r.asDict() for r in chat_format.example_digests(examples).collect()}
+    assert {c: d["formatted_chars"] for c, d in digests.items()} == chars
+    for r in chat_format.conversation_digests(transcript).collect():
+        assert digests[r.conv_id] == r.asDict() | {"formatted_chars": chars[r.conv_id]}
+        assert (chars[r.conv_id] > r.formatted_chars) == (r.conv_id in (1, 3))
+
+
 @given(st.lists(st.integers(0, 5000), max_size=300))
 @settings(max_examples=100, deadline=None)
 def test_elias_fano_round_trip(values):
