@@ -6,7 +6,8 @@ merge-anti-joined with the runs: a hash that no run holds is new, so the largest
 the batch that has it is the one that may keep the line; every other occurrence is a
 repeat. The batch's new hashes become a run of their own, and when a level is full its
 runs are merged into one run of the next level, so the number of runs a batch has to
-look at grows with the logarithm of the number of batches.
+look at grows with the logarithm of the number of batches. The number of batches follows
+from the number of lines, so that a batch stays of bounded size.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ NO_ID = -(1 << 63)
 # Spark's xxhash64 starts from this seed.
 HASH_SEED = 42
 HASH_MARK = "#"
+# Runs of a level that are merged into one run of the next.
+FAN_IN = 4
+# Lines of a batch. Every batch reads all earlier hashes, so small batches cost more.
+BATCH_LINES = 20_000_000
 
 
 def line_key(line: Column) -> Column:
@@ -43,7 +48,7 @@ class SortedRuns:
     ``fan_in`` runs of one level are merged into one run of the next.
     """
 
-    def __init__(self, fan_in: int = 4):
+    def __init__(self, fan_in: int = FAN_IN):
         self.fan_in = fan_in
         self.levels: list[list[DataFrame]] = []
 
@@ -76,7 +81,7 @@ class SortedRuns:
 def _descending_batches(lines: DataFrame, batches: int) -> list[DataFrame]:
     """Split ``lines`` into ranges of ``doc`` of about equal size, largest first."""
     shares = [k / batches for k in range(1, batches)]
-    cuts = sorted(set(lines.approxQuantile("doc", shares, 0.01))) if shares else []
+    cuts = sorted(set(lines.approxQuantile("doc", shares, min(0.01, 0.1 / batches)))) if shares else []
     bounds = [None, *(int(c) for c in cuts), None]
     parts = []
     for low, high in zip(bounds, bounds[1:]):
@@ -85,12 +90,21 @@ def _descending_batches(lines: DataFrame, batches: int) -> list[DataFrame]:
     return parts[::-1]
 
 
-def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_docs: int = 5, min_chars: int = 40, batches: int = 4) -> DataFrame:
+def batches_for(lines: int) -> int:
+    """Batches of at most about ``BATCH_LINES`` lines, and enough to fill a level and read
+    its merged run."""
+    return max(FAN_IN + 1, -(-lines // BATCH_LINES))
+
+
+def repeated_lines(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", min_docs: int = 5, min_chars: int = 40, batches: int | None = None
+) -> DataFrame:
     """Lines to drop: ``doc``, ``hash1``, ``hash2`` for every document that has to lose
     a line because at least ``min_docs`` documents hold it and another one keeps it.
 
     A line is identified by 128 bits of its key's hashes. ``doc`` is the id, with the
-    smallest 64-bit integer for a null id.
+    smallest 64-bit integer for a null id. Without ``batches``, their number follows from
+    the number of lines.
     """
     key = line_key(F.col("line"))
     lines = saved(
@@ -102,18 +116,20 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_
         "line-hashes",
     )
     store, repeats = SortedRuns(), []
-    for batch in _descending_batches(lines, batches):
+    parts = _descending_batches(lines, batches or batches_for(lines.count()))
+    for number, batch in enumerate(parts, 1):
         latest = batch.groupBy("hash1", "hash2").agg(F.max("doc").alias("keeper"))
         new = saved(store.unseen(latest), "line-keepers")
         repeats.append(batch.join(new, ["hash1", "hash2"], "left").where(F.col("keeper").isNull() | (F.col("doc") < F.col("keeper"))).drop("keeper"))
-        store.add(new)
+        if number < len(parts):
+            store.add(new)
     again = saved(reduce(DataFrame.unionByName, repeats), "line-repeats")
     common = again.groupBy("hash1", "hash2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs - 1).drop("n")
     return again.join(common, ["hash1", "hash2"])
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", min_docs: int = 5, min_chars: int = 40, batches: int = 4
+    docs: DataFrame, id: str = "doc_id", text: str = "text", min_docs: int = 5, min_chars: int = 40, batches: int | None = None
 ) -> DataFrame:
     """Remove lines that at least ``min_docs`` documents hold, except in the largest id.
 

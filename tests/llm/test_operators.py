@@ -96,6 +96,24 @@ def test_repeated_lines_stay_in_the_largest_document(spark):
     assert len(got) == len(texts)
 
 
+def test_later_batches_read_merged_runs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BATCH_LINES", 12)
+    looked_up = []
+
+    class Watched(line_dedup.SortedRuns):
+        def unseen(self, lines):
+            looked_up.append([len(level) for level in self.levels])
+            return super().unseen(lines)
+
+    monkeypatch.setattr(line_dedup, "SortedRuns", Watched)
+    shared = [f"line {k} that is long enough to count and that is shared" for k in range(4)]
+    texts = [(d, "\n".join([f"own line of document {d}, long enough to count as well", shared[d % 4], shared[(d + 1) % 4]])) for d in range(24)]
+    got = {r.doc_id: r.text.split("\n")[1:] for r in line_dedup.drop_repeated_lines(docs(spark, texts)).collect()}
+    last = {line: max(d for d, t in texts if line in t) for line in shared}
+    assert got == {d: [line for line in t.split("\n")[1:] if last[line] == d] for d, t in texts}
+    assert looked_up == [[], [1], [2], [3], [0, 1], [1, 1]]
+
+
 def test_leaked_items_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(3)
     words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
