@@ -12,11 +12,12 @@ even when executors are lost; the ids are read back as plain arrays.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -32,8 +33,13 @@ from tabular_insights.session import read_table, scratch_path
 END_ID = 0
 # Ids after which a segment is closed. A longer document has a segment of its own.
 SEGMENT_IDS = 1_000_000
-# Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+# Documents whose words are encoded once for all tasks, the longest text among them, and the
+# number of the most frequent words kept. This saves time and never changes an id.
+SAMPLE_ROWS = 2_000
+SAMPLE_CHARS = 10_000
+SHARED_WORDS = 50_000
+# Further words whose ids a task remembers before it forgets them again.
+REMEMBERED_WORDS = 50_000
 
 # How byte-level BPE cuts a text before it merges bytes: contractions, letters, digits and
 # other signs with at most one leading space, and white space.
@@ -43,61 +49,84 @@ END_MARKS = (".", ",")
 # themselves, the others for the characters from 256 on, in order.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+SPACE_SIGN = chr(BYTE_SIGNS[32])
 SPACES_AFTER_SPACE = re.compile(r" \s")
 
 
 class WordEncoder:
-    """Encodes texts with a byte-level BPE definition, word by word, and
-    remembers the ids of each word.
+    """Encodes texts with a byte-level BPE definition, word by word.
 
     Byte-level BPE never merges across the words of its split pattern, so the ids of a
-    text are those of its words in turn. Natural text repeats most of its words, which
-    then cost a dictionary look-up.
+    text are those of its words in turn. Natural text repeats most of its words: ``shared``
+    has the ids of frequent ones, and others are remembered for a while. A definition that
+    splits or changes texts in another way is applied to whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, shared: dict[str, bytes] | None = None):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.by_word = splits_by_pattern(json.loads(definition))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.merge = self.tokenizer.model.tokenize
-        self.spelled = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.known: dict[str, bytes] = {}
+        self.stored = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.shared = shared or {}
+        self.known = dict(self.shared)
 
     def _word(self, word: str) -> bytes:
         """The ids of one word, straight from the library's merges."""
-        found = self.merge(word.encode().decode("latin-1").translate(BYTE_SIGNS))
-        return b"".join([self.spelled[token.id] for token in found])
+        if word.isascii() and word.lstrip(" ").isalpha():
+            spelled = word.replace(" ", SPACE_SIGN)
+        else:
+            spelled = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return b"".join([self.stored[token.id] for token in self.merge(spelled)])
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a piece with at most one space, its first character."""
         known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        cut = {piece: words_of(piece) for piece in pieces}
-        for piece, words in cut.items():
-            for word in words:
-                if word not in known:
-                    known[word] = self._word(word)
-            if len(words) != 1:
-                known[piece] = b"".join([known[word] for word in words])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as a little-endian array."""
-        known = self.known
-        regular = [None if irregular(text) else text.replace(" ", "\x00 ").split("\x00") for text in texts]
-        found = [None if pieces is None else [*map(known.get, pieces)] for pieces in regular]
-        gaps = [n for n, ids in enumerate(found) if ids is not None and None in ids]
-        if gaps:
-            self._learn({piece for n in gaps for piece, ids in zip(regular[n], found[n]) if ids is None})
-        for n in gaps:
-            try:
-                found[n] = [known[piece] for piece in regular[n]]
-            except KeyError:  # the words were forgotten to make room
-                self._learn(set(regular[n]))
-                found[n] = [known[piece] for piece in regular[n]]
-        return [self._whole([text])[0] if ids is None else b"".join(ids) for text, ids in zip(texts, found)]
+        for word in (words := words_of(piece)):
+            if word not in known:
+                known[word] = self._word(word)
+        if len(words) != 1:
+            known[piece] = b"".join([known[word] for word in words])
+        return known[piece]
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as a little-endian array."""
+        if not self.by_word or irregular(text):
+            return self._whole(text)
+        if len(self.known) > len(self.shared) + REMEMBERED_WORDS:
+            self.known = dict(self.shared)
+        pieces = pieces_of(text)
+        found = [*map(self.known.get, pieces)]
+        if None in found:
+            found = [self._piece(piece) if ids is None else ids for piece, ids in zip(pieces, found)]
+        return b"".join(found)
+
+
+def splits_by_pattern(definition: dict) -> bool:
+    """Whether a tokenizer definition cuts texts by ``WORD_PATTERN``, changes nothing in them
+    before that, and has only special tokens that ``irregular`` notices."""
+    first, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    return (
+        first.get("type") == "ByteLevel" and first.get("use_regex", True) and not first.get("add_prefix_space")
+        and not definition.get("normalizer") and model.get("type", "BPE") == "BPE" and not model.get("dropout")
+        and not model.get("continuing_subword_prefix") and not model.get("end_of_word_suffix")
+        and all("<|" in token["content"] for token in definition.get("added_tokens", []))
+    )
+
+
+def pieces_of(text: str) -> list[str]:
+    """A text cut before every space."""
+    return text.replace(" ", "\x00 ").split("\x00")
+
+
+def frequent_words(texts: list[str], definition: str) -> dict[str, bytes]:
+    """The ids of the most frequent pieces of some texts."""
+    counts = Counter(piece for text in texts if not irregular(text) for piece in pieces_of(text))
+    encoder = WordEncoder(definition)
+    return {piece: encoder._piece(piece) for piece, n in counts.most_common(SHARED_WORDS) if n > 1} if encoder.by_word else {}
 
 
 def irregular(text: str) -> bool:
@@ -123,13 +152,6 @@ def words_of(piece: str) -> list[str]:
     return WORD_PATTERN.findall(piece)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker, so that later tasks find its words."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(definition)
-
-
 SEGMENTS = "part int, segment int, first_id long, n_ids long, n_docs long, id_bytes int, ids binary, low_bits int, ends_low binary, ends_high binary, doc_ids binary, null_ids binary"
 
 
@@ -177,26 +199,26 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id: str = "doc
     id, and every part streams through its documents.
 
     Null and empty texts give a document of just the end id. Rows without an id come
-    first; rows that share an id all stay, next to each other. An empty table gives a
-    table without segments.
+    first; rows that share an id all stay, next to each other. Texts of any length are
+    encoded whole. An empty table gives a table without segments. Other columns are ignored.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        definition = file.read()
+    short = docs.select(F.col(text).alias("text")).where(F.char_length("text") <= SAMPLE_CHARS).take(SAMPLE_ROWS)
+    shared = spark.sparkContext.broadcast((definition, frequent_words([row["text"] for row in short], definition)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = WordEncoder(*shared.value)
         width, end = encoder.dtype.itemsize, np.array([END_ID], dtype=encoder.dtype).tobytes()
         segment, number, first_id, part = _Segment(), 0, 0, 0
         for batch in batches:
-            for start in range(0, len(batch), 64):
-                rows = batch.slice(start, 64)
-                texts = encoder.encode(rows.column(2).to_pylist())
-                for part, doc_id, ids in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), texts):
-                    segment.add(doc_id, ids + end)
-                    if segment.size >= SEGMENT_IDS * width:
-                        yield pa.RecordBatch.from_pylist([segment.row(part, number, first_id, width)], SEGMENT_SCHEMA)
-                        segment, number, first_id = _Segment(), number + 1, first_id + segment.size // width
+            for part, doc_id, content in zip(*batch.columns):
+                part = part.as_py()
+                segment.add(doc_id.as_py(), encoder.encode(content.as_py()) + end)
+                if segment.size >= SEGMENT_IDS * width:
+                    yield pa.RecordBatch.from_pylist([segment.row(part, number, first_id, width)], SEGMENT_SCHEMA)
+                    segment, number, first_id = _Segment(), number + 1, first_id + segment.size // width
         if segment.ids:
             yield pa.RecordBatch.from_pylist([segment.row(part, number, first_id, width)], SEGMENT_SCHEMA)
 
