@@ -7,9 +7,9 @@ divided by that bar, so the bar is one for every item.
 
 Retrieval follows block-max WAND: the index keeps, per word and block of items, the
 largest contribution the word can make. The sum of these maxima bounds every score in
-the block, and only blocks whose bound reaches the bar have their postings read. The
-bounds of all passages of a batch are summed together with array operations instead of
-moving one cursor at a time; what is skipped and what is found are the same.
+the block, and only blocks whose bound reaches the bar have their postings read. Some
+hundred passages are looked up together with array operations instead of moving one cursor
+at a time; what is skipped and what is found are the same.
 
 A retrieved item counts as leaked when the passage holds enough of the five-word
 shingles of its question and of its answer. Parts with few or no such shingles are also
@@ -19,15 +19,17 @@ looked for word by word.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import repeat
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_insights.llm.tables import unused_name
 from tabular_insights.session import read_table
 
 K1, B = 1.2, 0.75
@@ -42,8 +44,10 @@ LIGHT = 0.25
 # Items indexed at a time; larger benchmarks take one pass over the documents per part.
 PART_ITEMS = 20_000
 PART_BYTES = 32 * 1024 * 1024
-# Words that are looked up together, which bounds the memory of a task.
-CHUNK_WORDS = 500_000
+# Words that are split together, and block maxima that are added up together. Both bound the
+# memory of a task.
+CHUNK_WORDS = 200_000
+CHUNK_MAXIMA = 1_000_000
 
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 TO_SPACE = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
@@ -123,7 +127,6 @@ class ItemIndex:
         rows.sort()
         term, item, impact = (np.array(c) for c in zip(*rows)) if rows else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         self.post_item, self.post_impact = item, impact
-        self.post_start = np.searchsorted(term, np.arange(len(self.terms) + 1))
         # Runs of postings with the same word and block, and the largest impact of each.
         self.blocks = -(-n // BLOCK_ITEMS)
         block = item // BLOCK_ITEMS
@@ -131,6 +134,7 @@ class ItemIndex:
         self.max_block = block[starts]
         self.max_impact = np.maximum.reduceat(impact, starts) if len(term) else impact
         self.max_start = np.searchsorted(term[starts], np.arange(len(self.terms) + 1))
+        self.run_start = np.r_[starts, len(term)]
         # The weakest words (the most common ones) cannot add more than LIGHT together,
         # so bounds leave them out and compare with a bar that much lower.
         strongest = np.zeros(len(self.terms))
@@ -145,29 +149,42 @@ class ItemIndex:
         ``halves`` (ascending) and ``terms`` are the known words of each half passage; a
         passage is a half and the one after it.
         """
-        heavy = self.heavy[terms]
-        pairs = _distinct(halves[heavy] * len(self.terms) + terms[heavy])
-        entry, source = _expand(self.max_start, pairs % len(self.terms))
-        half = pairs[source] // len(self.terms)
-        bound = np.bincount(half * self.blocks + self.max_block[entry], self.max_impact[entry], (n_halves + 1) * self.blocks)
-        bound = bound.reshape(n_halves + 1, self.blocks)
-        open_blocks = bound[:-1] + bound[1:] >= 1 - LIGHT
-        passages = np.flatnonzero(open_blocks.any(axis=1))
-        # The distinct words of the passages that have a block to read.
         edges = np.searchsorted(halves, np.arange(n_halves + 2))
+        sizes = np.r_[0, np.cumsum(self.max_start[terms + 1] - self.max_start[terms])][edges]
+        first = 0
+        while first < n_halves:
+            last = int(np.searchsorted(sizes, sizes[first] + CHUNK_MAXIMA, "right")) - 1
+            last = min(max(last, first + 1), n_halves)
+            yield from self._search(np.arange(first, last), edges, terms)
+            first = last
+
+    def _search(self, passages: np.ndarray, edges: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """``candidates`` of some passages."""
         pair, source = _expand(edges, passages, span=2)
         query = _distinct(source * len(self.terms) + terms[pair])
-        passage, term = passages[query // len(self.terms)], query % len(self.terms)
-        posting, source = _expand(self.post_start, term)
-        passage, item, impact = passage[source], self.post_item[posting], self.post_impact[posting]
-        read = open_blocks[passage, item // BLOCK_ITEMS]
-        found = passage[read] * len(self.ids) + item[read]
-        order = np.argsort(found, kind="stable")
-        starts = np.flatnonzero(np.diff(found[order], prepend=-1))
-        key = found[order[starts]]
-        scores = np.add.reduceat(impact[read][order], starts) if len(key) else np.zeros(0)
-        for at in np.flatnonzero(scores >= 1 - 1e-9).tolist():
-            yield int(key[at]) // len(self.ids), int(key[at]) % len(self.ids), float(scores[at])
+        owner, term = query // len(self.terms), query % len(self.terms)
+
+        heavy = self.heavy[term]
+        run, source = _expand(self.max_start, term[heavy])
+        bounds, bound = _sums(owner[heavy][source] * self.blocks + self.max_block[run], self.max_impact[run])
+        open_blocks = bounds[bound >= 1 - LIGHT]
+
+        some = np.isin(owner, open_blocks // self.blocks)
+        owner, term = owner[some], term[some]
+        run, source = _expand(self.max_start, term)
+        owner = owner[source]
+        read = np.isin(owner * self.blocks + self.max_block[run], open_blocks)
+        posting, source = _expand(self.run_start, run[read])
+        keys, scores = _sums(owner[read][source] * len(self.ids) + self.post_item[posting], self.post_impact[posting])
+        for key, score in zip(keys[scores >= 1 - 1e-9].tolist(), scores[scores >= 1 - 1e-9].tolist()):
+            yield int(passages[key // len(self.ids)]), key % len(self.ids), score
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and the sum of the values of each."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[starts]], np.add.reduceat(values[order], starts) if len(starts) else np.zeros(0)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -242,9 +259,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     ``score`` (share of the item's own BM25 score), ``question_overlap`` and
     ``answer_overlap``.
 
-    Documents and items without words match nothing. Repeated rows of a table give one
-    row per copy of the document; an item listed twice under one id counts once. A null
-    id is passed through. Without items or documents the result is empty.
+    Documents and items without words match nothing; very long texts are searched as a
+    whole, passage by passage. Repeated rows of a table give one row per copy of the
+    document; an item listed twice under one id counts once. A null id is passed through.
+    Without items or documents the result is empty. Other columns are ignored.
     """
     schema = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
     source = docs.where(F.col(text).isNotNull()).select(F.col(id).cast("long"), F.col(text))
@@ -255,12 +273,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
-                ids, texts = batch.column(0).to_pylist(), batch.column(1)
-                for rows in _chunks(texts):
-                    found = leaks_in(texts.take(pa.array(rows)).to_pylist(), index)
-                    columns = list(zip(*((ids[rows[n]], index.ids[i], *rest) for n, i, *rest in found)))
-                    if columns:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, ARROW_TYPES)], NAMES)
+                ids = batch.column(0)
+                found = [(ids[row].as_py(), index.ids[item], *rest) for row, item, *rest in _leaks(batch.column(1), index)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), ARROW_TYPES)], NAMES)
 
         result = result.unionByName(source.mapInArrow(search, schema))
     return result
@@ -284,14 +300,32 @@ def _chunks(texts: pa.Array) -> Iterator[list[int]]:
         yield rows
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def _leaks(texts: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, float, float, float]]:
+    """``leaks_in`` some rows, with the number of the row in place of that of the text."""
+    for rows in _chunks(texts):
+        for text, *rest in leaks_in(texts.take(pa.array(rows)).to_pylist(), index):
+            yield rows[text], *rest
+
+
+def _holds_none(index: Broadcast[ItemIndex]) -> Callable[[Column], Column]:
+    """Whether a text contains none of the items."""
+
+    def judge(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), dtype=bool)
+        clean[[row for row, *_ in _leaks(texts, index.value)]] = False
+        return pa.array(clean)
+
+    return F.arrow_udf(judge, "boolean")
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text contains no test item, with unchanged columns.
 
-    Rows without an id are kept or dropped together.
+    Every row is judged by its own text, so no row is moved or compared with others.
     """
-    mark = unused_name(docs, "leaked_id")
-    leaked = find_leaks(docs, benchmark, id, text).select(F.col("doc_id").alias(mark)).distinct()
-    return docs.join(leaked, F.col(id).eqNullSafe(F.col(mark)), "left_anti")
+    content, share = F.coalesce(F.col(text), F.lit("")), docs.sparkSession.sparkContext.broadcast
+    tests = [_holds_none(share(ItemIndex(part)))(content) for part in _parts(benchmark, item_id, item_text)]
+    return docs.where(reduce(and_, tests, F.lit(True)))
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

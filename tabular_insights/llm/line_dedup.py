@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_insights.llm.tables import WHITESPACE, lower_ascii, saved, unused_name
+from tabular_insights.llm.tables import WHITESPACE, lower_ascii, saved, small_side, unused_name
 from tabular_insights.session import read_table
 
 NO_ID = -(1 << 63)
@@ -125,7 +125,9 @@ def repeated_lines(
             store.add(new)
     again = saved(reduce(DataFrame.unionByName, repeats), "line-repeats")
     common = again.groupBy("hash1", "hash2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs - 1).drop("n")
-    return again.join(common, ["hash1", "hash2"])
+    # Few lines are common. Sent to every task, they spare a shuffle that would gather all
+    # documents with the most common one in a single task.
+    return again.join(small_side(saved(common, "common-lines")), ["hash1", "hash2"])
 
 
 def drop_repeated_lines(
@@ -140,7 +142,8 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line and becomes an empty text. Repeated rows and
     rows that share an id count as one document and are treated alike; rows without an
-    id count as one document below all others. ``min_docs`` below 2 acts as 2.
+    id count as one document below all others. Texts of any length are handled whole, and
+    an empty table gives no rows. ``min_docs`` below 2 acts as 2.
     """
     drops = repeated_lines(docs, id, text, max(2, min_docs), min_chars, batches)
     doc, gone = unused_name(docs, "dropped_doc"), unused_name(docs, "dropped_lines")

@@ -8,13 +8,15 @@ allowed to fall below zero. The share of good text, the class prior, is estimate
 the same samples.
 
 A document is described by ten measures of its whole text, each cut into bins at outer and
-middle quantiles of the positives; the model is linear in the bins.
+middle quantiles of the positives, and by its words, hashed into groups. The model is linear
+in the bins and in the share of words in each group.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,17 @@ from tabular_insights.llm.tables import unused_name, utf8
 from tabular_insights.session import read_table
 
 # Largest numbers of positive and of unlabelled documents that the model is fitted on.
-POSITIVES = 20_000
-UNLABELLED = 20_000
+POSITIVES = 10_000
+UNLABELLED = 10_000
+# Groups into which words are hashed, and the weight of their shares against the bins.
+WORD_GROUPS = 256
+WORD_WEIGHT = 2.0
 # Where the positives' measures are cut into bins: two on either side hold the extremes.
 EDGES = (0.003, 0.03, 0.5, 0.97, 0.997)
 STEPS = 400
 LEARNING_RATE = 0.05
 DECAY = 1e-4
-# Smallest share of the positives in a bin that may estimate the class prior.
+# Smallest share of the positives that may estimate the class prior.
 PRIOR_MASS = 0.2
 
 UPPER_CASE = np.array([65 <= b <= 90 for b in range(256)])
@@ -63,6 +68,24 @@ def measures(text: bytes) -> list[float]:
     ]
 
 
+MEASURES = len(measures(b""))
+
+
+def description(text: bytes) -> np.ndarray:
+    """The measures of a text, then for each group of words the root of its share."""
+    groups = np.fromiter((crc32(word) % WORD_GROUPS for word in text.lower().split()), np.int64)
+    shares = np.bincount(groups, minlength=WORD_GROUPS) / max(1, len(groups))
+    return np.r_[measures(text), np.sqrt(shares)]
+
+
+def descriptions(texts: pa.Array) -> np.ndarray:
+    """One row per text."""
+    rows = np.empty((len(texts), MEASURES + WORD_GROUPS), np.float32)
+    for row, text in enumerate(texts):
+        rows[row] = description(text.as_py())
+    return rows
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A fitted model. ``edges`` has the inner bin edges of each measure."""
@@ -73,8 +96,13 @@ class QualityModel:
     prior: float
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Probability that each row of measures is a good document."""
-        return 1 / (1 + np.exp(-(one_hot(rows, self.edges) @ self.weights + self.bias)))
+        """Probability that each described document is good."""
+        return 1 / (1 + np.exp(-(features(rows, self.edges) @ self.weights + self.bias)))
+
+
+def features(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """What the model is linear in: the bins of the measures, then the weighted word shares."""
+    return np.hstack([one_hot(rows[:, : len(edges)], edges), WORD_WEIGHT * rows[:, len(edges) :]])
 
 
 def one_hot(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -83,44 +111,61 @@ def one_hot(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.eye(edges.shape[1] + 1, dtype=np.float64)[bins].reshape(len(rows), -1)
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good text in the unlabelled sample.
-
-    Where only good text falls, a bin's frequency among the unlabelled is the prior times
-    its frequency among the positives; bad text can only add to it. The smallest ratio
-    over all bins with enough positives is therefore the estimate.
-    """
-    p, u = positives.mean(axis=0), unlabelled.mean(axis=0)
-    usable = p >= PRIOR_MASS
-    return float(np.clip((u[usable] / p[usable]).min(initial=1.0), 0.05, 0.99))
-
-
-def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
-    """Fit the model on measures of positive and of unlabelled documents.
-
-    Without any positive or unlabelled rows the model scores every document 0.5.
-    """
-    width = positives.shape[1]
-    if not len(positives) or not len(unlabelled):
-        return QualityModel(np.zeros((width, len(EDGES))), np.zeros(width * (len(EDGES) + 1)), 0.0, 0.5)
-    edges = np.quantile(positives, EDGES, axis=0).T
-    good, mixed = one_hot(positives, edges), one_hot(unlabelled, edges)
-    share = estimate_prior(good, mixed) if prior is None else prior
-    parameters = np.zeros(good.shape[1] + 1)
+def descend(good: np.ndarray, mixed: np.ndarray, share: float, steps: int = STEPS) -> np.ndarray:
+    """Weights, and last the bias, with the least non-negative unbiased risk for a class
+    prior of ``share``."""
+    good, mixed = (np.hstack([x, np.ones((len(x), 1))]).astype(np.float32) for x in (good, mixed))
+    parameters = np.zeros(good.shape[1])
     first, second = np.zeros_like(parameters), np.zeros_like(parameters)
-    good, mixed = (np.hstack([x, np.ones((len(x), 1))]) for x in (good, mixed))
-    for step in range(1, STEPS + 1):
-        at_good, at_mixed = good @ parameters, mixed @ parameters
+    for step in range(1, steps + 1):
+        at_good, at_mixed = (x @ parameters.astype(np.float32) for x in (good, mixed))
         # Sigmoid loss: calling a row bad costs s, calling it good 1 - s. It is bounded, so
         # a prior that is slightly off does not outweigh everything else.
         s_good, s_mixed = 1 / (1 + np.exp(-at_good)), 1 / (1 + np.exp(-at_mixed))
-        pull_good, pull_mixed = (x.T @ (s * (1 - s)) / len(x) for x, s in ((good, s_good), (mixed, s_mixed)))
+        pull_good, pull_mixed = ((s * (1 - s)) @ x / len(x) for x, s in ((good, s_good), (mixed, s_mixed)))
         bad_slope = pull_mixed - share * pull_good
         slope = bad_slope - share * pull_good if s_mixed.mean() >= share * s_good.mean() else -bad_slope
         slope = slope + DECAY * parameters
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
         parameters -= LEARNING_RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+    return parameters
+
+
+def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
+    """Share of good text among the unlabelled rows.
+
+    A first model, for which the prior does not matter, ranks documents by how much they
+    look like the positives. Above a score that only good text reaches, the unlabelled rows'
+    frequency is the prior times that of the positives; bad text can only add to it. The
+    ratio at the score where it is surely smallest, sampling errors allowed for, is therefore
+    the estimate (best bin estimation; Garg et al., 2021). It is taken on rows that the first
+    model has not seen.
+    """
+    weights = descend(good[::2], mixed[::2], 0.5)
+    p, u = (np.sort(x[1::2] @ weights[:-1]) for x in (good, mixed))
+    if not len(p) or not len(u):
+        return 0.5
+    cuts = p[: max(1, int((1 - PRIOR_MASS) * len(p)))]
+    above_p, above_u = (1 - np.searchsorted(x, cuts) / len(x) for x in (p, u))
+    error = 1 / np.sqrt(len(p)) + 1 / np.sqrt(len(u))
+    best = np.argmin((above_u + error) / above_p)
+    return float(np.clip(above_u[best] / above_p[best], 0.05, 0.99))
+
+
+def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, measured: int = MEASURES) -> QualityModel:
+    """Fit the model on descriptions of positive and of unlabelled documents.
+
+    The first ``measured`` columns are measures. Without any positive or unlabelled rows the
+    model scores every document 0.5.
+    """
+    if not len(positives) or not len(unlabelled):
+        width = measured * (len(EDGES) + 1) + positives.shape[1] - measured
+        return QualityModel(np.zeros((measured, len(EDGES))), np.zeros(width), 0.0, 0.5)
+    edges = np.quantile(positives[:, :measured], EDGES, axis=0).T
+    good, mixed = features(positives, edges), features(unlabelled, edges)
+    share = estimate_prior(good, mixed) if prior is None else prior
+    parameters = descend(good, mixed, share)
     return QualityModel(edges, parameters[:-1], float(parameters[-1]), share)
 
 
@@ -129,42 +174,45 @@ def held_out(id: Column) -> Column:
     return F.coalesce(F.crc32(id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> QualityModel:
+def train(
+    docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", positives: int = POSITIVES, unlabelled: int = UNLABELLED
+) -> QualityModel:
     """Fit on documents outside the held-out third.
 
     ``labels`` has doc_id and quality. Positives are documents whose every label is 1;
-    documents without any label are the unlabelled text. The first ``POSITIVES`` and
-    ``UNLABELLED`` of them in hash order are read; their measures reach the driver.
+    documents without any label are the unlabelled text. At most ``positives`` and
+    ``unlabelled`` of them, the first in hash order, are read; their descriptions reach the
+    driver.
     """
     rated = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("rated_id")).agg(F.min("quality").alias("rating"))
     ids = docs.select(F.col(id).alias("own_id")).where(F.col("own_id").isNotNull() & ~held_out(F.col("own_id"))).distinct()
     known = ids.join(rated, ids.own_id == rated.rated_id, "left")
     order = F.xxhash64("own_id"), F.col("own_id")
-    positives = known.where("rating = 1").orderBy(*order).limit(POSITIVES).select("own_id", F.lit(True).alias("good"))
-    unlabelled = known.where("rated_id is null").orderBy(*order).limit(UNLABELLED).select("own_id", F.lit(False).alias("good"))
+    good = known.where("rating = 1").orderBy(*order).limit(positives).select("own_id", F.lit(True).alias("good"))
+    mixed = known.where("rated_id is null").orderBy(*order).limit(unlabelled).select("own_id", F.lit(False).alias("good"))
 
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([measures(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.array(list(descriptions(texts)), pa.list_(pa.float32()))
 
-    chosen = F.broadcast(positives.unionByName(unlabelled))
+    chosen = F.broadcast(good.unionByName(mixed))
     sample = docs.select(F.col(id).alias("doc"), utf8(F.col(text)).alias("bytes")).join(chosen, F.col("doc") == F.col("own_id"))
-    rows = sample.select("doc", "good", F.arrow_udf(of_texts, "array<double>")("bytes").alias("x")).collect()
-    rows.sort(key=lambda r: (r["doc"], r["x"]))
-    width = len(measures(b""))
-    good, mixed = (np.array([r["x"] for r in rows if r["good"] == side]).reshape(-1, width) for side in (True, False))
-    return fit(good, mixed)
+    rows = sample.select("doc", "good", F.arrow_udf(describe, "array<float>")("bytes").alias("x")).toArrow()
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1) if len(rows) else np.zeros((0, MEASURES + WORD_GROUPS), np.float32)
+    # Sums of floating-point numbers depend on their order, so it is fixed.
+    order = np.lexsort((*x[:, :MEASURES].T, rows["doc"].to_numpy()))
+    x, side = x[order], rows["good"].to_numpy()[order].astype(bool)
+    return fit(x[side], x[~side])
 
 
 def with_score(docs: DataFrame, model: QualityModel, text: str = "text", name: str = "score") -> DataFrame:
     """``docs`` with the probability, in column ``name``, that each text is good.
 
-    Only the text is looked at. Null counts as empty, and empty texts are scored like any
-    other.
+    Only the text is looked at, all of it, however long. Null counts as empty, and empty texts
+    are scored like any other. An empty table gives no rows; a column ``name`` is replaced.
     """
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        rows = np.array([measures(t) for t in texts.to_pylist()]).reshape(len(texts), -1)
-        return pa.array(model.scores(rows) if len(rows) else [], pa.float64())
+        return pa.array(model.scores(descriptions(texts)).astype(np.float64))
 
     return docs.withColumn(name, F.arrow_udf(of_texts, "double")(utf8(F.col(text))))
 

@@ -24,9 +24,15 @@ from tabular_insights.session import cached, read_table
 
 SYMBOLS = "#*$%&|<>"
 BASE_FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Fewest bits that hold a window's position beside its hash.
+POSITION_BITS = 1
 # Documents that the trial runs look at, and the longest text among them.
 SAMPLE_ROWS = 2_000
 SAMPLE_CHARS = 10_000
+# Documents that every rule is timed on, and how often it judges each, so that its own time
+# stands out from that of the job around it.
+TIMED_ROWS = 400
+TIMED_RUNS = 100
 
 
 @dataclass(frozen=True)
@@ -54,41 +60,48 @@ def _duplicate_lines(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words covered by three-word windows that occur twice or more.
 
-    The low bits of each window's hash make room for its position, and the packed
-    numbers are sorted, so equal windows become neighbours. Each repeated window then
-    adds the words up to the next one's start, three at most.
+    The low bits of each window's hash make room for its position, and the packed numbers
+    are sorted, so equal windows become neighbours. In long texts the remaining bits are too
+    few to tell all windows apart, so the neighbours are sorted once more by their whole
+    hash. Each repeated window then adds the words up to the next one's start, three at most.
     """
     n = F.size(words)
-    room = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(n.cast("long"))).cast("int"))
+    zero = F.lit(0).cast("long")
+    bits = F.greatest(F.length(F.bin(n.cast("long"))), F.lit(POSITION_BITS)).cast("int")
+    room = F.call_function("shiftleft", F.lit(1).cast("long"), bits)
+
+    def hash_at(i: Column) -> Column:
+        return F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
 
     def packed(room: Column) -> Column:
-        return F.sort_array(
-            F.transform(
-                F.slice(words, 1, n - 2),
-                lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(-room).bitwiseOR(i.cast("long")),
-            )
-        )
+        windows = F.transform(F.slice(words, 1, n - 2), lambda w, i: hash_at(i).bitwiseAND(-room).bitwiseOR(i.cast("long")))
+        return F.sort_array(windows)
 
-    def starts(room: Column, windows: Column) -> Column:
+    def next_to_equal(sorted_items: Column, same: Callable[[Column, Column], Column]) -> Column:
         def repeated(x: Column, i: Column) -> Column:
-            # Bits above the position are zero in the difference of equal windows.
-            before, after = F.get(windows, i - 1), F.get(windows, i + 1)
-            return F.coalesce(x.bitwiseXOR(before).bitwiseAND(-room) == 0, F.lit(False)) | F.coalesce(
-                x.bitwiseXOR(after).bitwiseAND(-room) == 0, F.lit(False)
-            )
+            return F.coalesce(same(x, F.get(sorted_items, i - 1)), F.lit(False)) | F.coalesce(same(x, F.get(sorted_items, i + 1)), F.lit(False))
+
+        return F.filter(sorted_items, repeated)
 
-        return F.sort_array(F.transform(F.filter(windows, repeated), lambda x: x.bitwiseAND(room - 1)))
+    def whole_hashes(room: Column, windows: Column) -> Column:
+        # Bits above the position are zero in the difference of windows that may be equal.
+        alike = next_to_equal(windows, lambda x, y: x.bitwiseXOR(y).bitwiseAND(-room) == 0)
+        places = F.transform(alike, lambda x: x.bitwiseAND(room - 1).cast("int"))
+        return F.sort_array(F.transform(places, lambda i: F.struct(hash_at(i).alias("hash"), i.alias("at"))))
+
+    def starts(windows: Column) -> Column:
+        return F.sort_array(F.transform(next_to_equal(windows, lambda x, y: x["hash"] == y["hash"]), lambda x: x["at"].cast("long")))
 
     def covered(at: Column) -> Column:
         return F.aggregate(
             at,
-            F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-3).cast("long").alias("last")),
+            F.struct(zero.alias("sum"), F.lit(-3).cast("long").alias("last")),
             lambda s, x: F.struct((s["sum"] + F.least(x - s["last"], F.lit(3).cast("long"))).alias("sum"), x.alias("last")),
             lambda s: s["sum"],
         )
 
-    total = _let(room, lambda r: _let(packed(r), lambda windows: covered(starts(r, windows))))
-    return F.when(n >= 4, total).otherwise(F.lit(0).cast("long"))
+    total = _let(room, lambda r: _let(packed(r), lambda windows: _let(whole_hashes(r, windows), lambda hashes: covered(starts(hashes)))))
+    return F.when(n >= 4, total).otherwise(zero)
 
 
 def with_base_features(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -140,24 +153,43 @@ def default_rules(text: str = "text") -> list[Rule]:
     ]
 
 
+def rule_seconds(sample: DataFrame, rules: list[Rule]) -> list[float]:
+    """What it costs each rule to judge ``sample`` once, less the cost of an empty job.
+
+    A rule judges every row ``TIMED_RUNS`` times in one job. The shortest of three jobs
+    counts, so that compiling them does not.
+    """
+
+    def job(rejects: Column) -> float:
+        runs = F.size(F.filter(F.sequence(F.lit(1), F.lit(TIMED_RUNS)), lambda _: F.coalesce(rejects, F.lit(False))))
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            sample.agg(F.sum(runs)).first()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    empty = job(F.lit(False))
+    return [max(0.0, job(rule.rejects) - empty) / TIMED_RUNS for rule in rules]
+
+
 def order_by_yield(docs: DataFrame, rules: list[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Sort rules by documents rejected per second, measured on ``sample_rows`` rows.
 
     The sample is the first documents of at most ``SAMPLE_CHARS`` code points. ``take``
-    stops reading once it has them, however many files the table has. Each rule runs
-    twice and the shorter time counts, so that compiling it does not.
+    stops reading once it has them, however many files the table has. The rejections of all
+    rules are counted in one pass; the time is taken on the first ``TIMED_ROWS`` of the rows.
     """
     short = docs.where(F.coalesce(F.char_length(text), F.lit(0)) <= SAMPLE_CHARS).take(sample_rows)
-    with cached(with_base_features(docs.sparkSession.createDataFrame(short, docs.schema), text)) as sample:
-        sample.count()
-        worth = {}
-        for rule in rules:
-            times = []
-            for _ in range(2):
-                start = time.perf_counter()
-                rejected = sample.where(rule.rejects).count()
-                times.append(time.perf_counter() - start)
-            worth[rule.name] = rejected / min(times)
+    if not short or not rules:
+        return rules
+    spark = docs.sparkSession
+    with cached(with_base_features(spark.createDataFrame(short, docs.schema), text)) as sample:
+        rejected = sample.agg(*[F.count_if(rule.rejects) for rule in rules]).first()
+    with cached(with_base_features(spark.createDataFrame(short[:TIMED_ROWS], docs.schema), text)) as timed:
+        seconds = rule_seconds(timed, rules)
+    # A microsecond at least, so that rules too quick to time are ordered by their rejections.
+    worth = {rule.name: n / max(cost, 1e-6) for rule, n, cost in zip(rules, rejected, seconds)}
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
@@ -165,8 +197,8 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None, text: str = "text",
     """``docs`` with the base counts, ``base_failed`` and ``kept``.
 
     A document is kept when it passes the base rules and every rule of the cascade. Null
-    and empty texts fail the base rules. Each row is judged by itself, so repeated rows
-    get the same verdict; an empty table gives an empty result.
+    and empty texts fail the base rules. Each row is judged by itself and by its whole text,
+    however long, so repeated rows get the same verdict; an empty table gives an empty result.
     """
     counted = with_base_features(docs, text)
     ordered = order_by_yield(docs, default_rules(text) if rules is None else rules, text, sample_rows)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tabular_insights.session import scratch_path
 
 WHITESPACE = " \t\n\x0b\f\r"
-# Rows of a few short columns that are small enough to send to every executor.
+# Rows, and bytes of their values written as JSON, that are small enough to send to every
+# executor.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 1024 * 1024
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -25,13 +27,17 @@ def saved(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataF
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows and ``max_bytes`` bytes,
+    else unchanged.
 
-    Meant for written tables of a few short columns, which are cheap to count. Larger
-    ones are left to a shuffled join, whose skewed partitions Spark splits.
+    Meant for written tables, which are cheap to count. Larger ones are left to a shuffled
+    join, whose skewed partitions Spark splits.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if df.count() > max_rows:
+        return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def lower_ascii(text: Column) -> Column:

@@ -33,13 +33,12 @@ from tabular_insights.session import read_table, scratch_path
 END_ID = 0
 # Ids after which a segment is closed. A longer document has a segment of its own.
 SEGMENT_IDS = 1_000_000
-# Documents whose words are encoded once for all tasks, the longest text among them, and the
-# number of the most frequent words kept. This saves time and never changes an id.
-SAMPLE_ROWS = 2_000
-SAMPLE_CHARS = 10_000
-SHARED_WORDS = 50_000
+# Documents, about, whose words are counted to find the frequent ones, and how many of these
+# are encoded once for all tasks. This saves time and never changes an id.
+SAMPLE_ROWS = 20_000
+SHARED_WORDS = 300_000
 # Further words whose ids a task remembers before it forgets them again.
-REMEMBERED_WORDS = 50_000
+REMEMBERED_WORDS = 100_000
 
 # How byte-level BPE cuts a text before it merges bytes: contractions, letters, digits and
 # other signs with at most one leading space, and white space.
@@ -73,16 +72,19 @@ class WordEncoder:
 
     def _word(self, word: str) -> bytes:
         """The ids of one word, straight from the library's merges."""
-        if word.isascii() and word.lstrip(" ").isalpha():
-            spelled = word.replace(" ", SPACE_SIGN)
+        if word.isascii():
+            spelled = SPACE_SIGN + word[1:] if word[0] == " " else word
+            if not spelled.isalnum():
+                spelled = word.translate(BYTE_SIGNS)
         else:
             spelled = word.encode().decode("latin-1").translate(BYTE_SIGNS)
-        return b"".join([self.stored[token.id] for token in self.merge(spelled)])
+        tokens = self.merge(spelled)
+        return self.stored[tokens[0].id] if len(tokens) == 1 else b"".join([self.stored[token.id] for token in tokens])
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
-    def _piece(self, piece: str) -> bytes:
+    def learn(self, piece: str) -> bytes:
         """The ids of a piece with at most one space, its first character."""
         known = self.known
         for word in (words := words_of(piece)):
@@ -101,7 +103,7 @@ class WordEncoder:
         pieces = pieces_of(text)
         found = [*map(self.known.get, pieces)]
         if None in found:
-            found = [self._piece(piece) if ids is None else ids for piece, ids in zip(pieces, found)]
+            found = [self.learn(piece) if ids is None else ids for piece, ids in zip(pieces, found)]
         return b"".join(found)
 
 
@@ -122,11 +124,22 @@ def pieces_of(text: str) -> list[str]:
     return text.replace(" ", "\x00 ").split("\x00")
 
 
-def frequent_words(texts: list[str], definition: str) -> dict[str, bytes]:
-    """The ids of the most frequent pieces of some texts."""
-    counts = Counter(piece for text in texts if not irregular(text) for piece in pieces_of(text))
-    encoder = WordEncoder(definition)
-    return {piece: encoder._piece(piece) for piece, n in counts.most_common(SHARED_WORDS) if n > 1} if encoder.by_word else {}
+def frequent_words(texts: DataFrame, encoder: WordEncoder) -> dict[str, bytes]:
+    """The ids of the most frequent pieces in a sample of the column ``text``."""
+    if not encoder.by_word:
+        return {}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                counts.update(() if irregular(text) else pieces_of(text))
+        some = {piece: n for piece, n in counts.items() if n > 1}
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.string()), pa.array(some.values(), pa.int64())], ["piece", "n"])
+
+    sample = texts.sample(min(1.0, SAMPLE_ROWS / max(1, texts.count())), seed=1).mapInArrow(count, "piece string, n long")
+    pieces = sample.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), "piece").limit(SHARED_WORDS).select("piece").toArrow()
+    return {piece: encoder.learn(piece) for piece in pieces.column(0).to_pylist()}
 
 
 def irregular(text: str) -> bool:
@@ -205,8 +218,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id: str = "doc
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    short = docs.select(F.col(text).alias("text")).where(F.char_length("text") <= SAMPLE_CHARS).take(SAMPLE_ROWS)
-    shared = spark.sparkContext.broadcast((definition, frequent_words([row["text"] for row in short], definition)))
+    rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    shared = spark.sparkContext.broadcast((definition, frequent_words(rows.select("text"), WordEncoder(definition))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(*shared.value)
@@ -222,10 +235,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id: str = "doc
         if segment.ids:
             yield pa.RecordBatch.from_pylist([segment.row(part, number, first_id, width)], SEGMENT_SCHEMA)
 
-    rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # Ranges of ids become partitions in ascending order; short neighbours may be merged.
     ranged = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ranged.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(pack, SEGMENTS).write.parquet(path)
+    shared.unpersist()
 
 
 def _documents(segment: dict) -> Iterator[tuple[int | None, int, np.ndarray]]:

@@ -4,8 +4,10 @@ All texts are made up for the tests.
 """
 
 import hashlib
+import json
 import random
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -147,21 +149,75 @@ def test_items_with_short_parts_are_found(question, answer):
         assert found(parts[0], one_changed) == ([7] if answer >= 5 else [])
 
 
-def test_quality_counts_equal_brute_force(spark):
+def test_candidates_equal_exhaustive_scoring(monkeypatch):
+    rng = random.Random(6)
+    words = [a + b for a in "bcdfghklmnprst" for b in ("al", "en", "is", "or", "un")]
+    common = rng.sample(words, 12)
+    items = [(k, " ".join(rng.choice(common if rng.random() < 0.5 else words) for _ in range(rng.randrange(5, 30)))) for k in range(300)]
+    index = decontaminate.ItemIndex(items)
+    halves, terms = [], []
+    for half in range(60):
+        own = [w.encode() for w in rng.choice(items)[1].split()[: rng.randrange(30)] + rng.choices(words, k=8)]
+        halves += [half] * len(own)
+        terms += [index.terms[w] for w in own if w in index.terms] + [0] * sum(w not in index.terms for w in own)
+    halves, terms = np.array(halves), np.array(terms)
+    expected = {}
+    for half in range(60):
+        query = set(terms[(halves == half) | (halves == half + 1)].tolist())
+        for item in range(len(items)):
+            runs = [p for t in query for r in range(index.max_start[t], index.max_start[t + 1]) for p in range(index.run_start[r], index.run_start[r + 1])]
+            score = sum(index.post_impact[p] for p in runs if index.post_item[p] == item)
+            if score >= 1 - 1e-9:
+                expected[half, item] = score
+    for maxima in (1, 500, 1_000_000):
+        monkeypatch.setattr(decontaminate, "CHUNK_MAXIMA", maxima)
+        found = {(half, item): score for half, item, score in index.candidates(halves, terms, 60)}
+        assert found.keys() == expected.keys() and len(found) > 30
+        assert all(abs(found[k] - expected[k]) < 1e-9 for k in found)
+
+
+@pytest.mark.parametrize("position_bits", [1, 60])
+def test_quality_counts_equal_brute_force(spark, monkeypatch, position_bits):
+    monkeypatch.setattr(quality_rules, "POSITION_BITS", position_bits)
     rng = random.Random(2)
     texts = [(k, "\n".join(" ".join(rng.choices(["a", "b,", "c#", "é$"], k=rng.randrange(9))) for _ in range(rng.randrange(12)))) for k in range(80)]
-    texts += [(100, None), (101, ""), (102, "x\u00a0y \x0b z"), (103, "z " * 70), (103, "z " * 70)]
+    texts += [(100, None), (101, ""), (102, "x\u00a0y \x0b z"), (103, "z " * 70), (103, "z " * 70), (104, " ".join(map(str, range(40_000))))]
     for row in quality_rules.judge(docs(spark, texts)).collect():
         text = row.text or ""
         words = text.encode().split()
         windows = list(zip(words, words[1:], words[2:]))
-        repeated = {p + d for p, w in enumerate(windows) if windows.count(w) > 1 for d in range(3)}
+        times = Counter(windows)
+        repeated = {p + d for p, w in enumerate(windows) if times[w] > 1 for d in range(3)}
         lines = [x for x in text.split("\n") if x.encode().split()]
         expected = len(words), sum(len(w.decode()) for w in words), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
         assert tuple(row[c] for c in quality_rules.BASE_FEATURES) == expected
         assert row.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words)) and not (row.base_failed and row.kept)
 
 
+def test_cascade_equals_every_rule_by_itself(spark):
+    rng = random.Random(7)
+    noise = ["word", "words", "WORD", "#", "!", "x", "a" * 30, "line\nline\n"]
+    texts = [(k, " ".join(str(rng.random()) if rng.random() < k / 150 else rng.choice(noise) for _ in range(rng.randrange(40, 120)))) for k in range(150)]
+    rules = quality_rules.default_rules()
+    verdicts = {r.name: ~quality_rules.F.coalesce(r.rejects, quality_rules.F.lit(False)) for r in rules}
+    rows = quality_rules.judge(docs(spark, texts)).withColumns(verdicts).collect()
+    assert all(row.kept == (not row.base_failed and all(row[r.name] for r in rules)) for row in rows)
+    assert {row.kept for row in rows} == {True, False}
+    assert quality_rules.judge(docs(spark, [])).count() == 0
+
+
+def test_costly_rules_stand_out_from_an_empty_job(spark):
+    frame = quality_rules.with_base_features(docs(spark, [(k, "some words and more " * 100) for k in range(400)])).cache()
+    text = quality_rules.F.col("text")
+    costly = quality_rules.Rule("costly", quality_rules.F.regexp_count(text, quality_rules.F.lit("(m|w)o")) > 500)
+    never = quality_rules.Rule("never", quality_rules.F.col("n_words") < 0)
+    seconds = quality_rules.rule_seconds(frame, [never, costly])
+    assert seconds[1] > 5 * seconds[0]
+    # The costly rule rejects nothing, and the other one all.
+    ordered = quality_rules.order_by_yield(docs(spark, [(k, "x") for k in range(50)]), [costly, quality_rules.Rule("all", quality_rules.F.col("n_words") > 0)])
+    assert [rule.name for rule in ordered] == ["all", "costly"]
+
+
 @given(st.text(alphabet="<|/s>[INST]\\im_startend\n", max_size=80))
 @settings(max_examples=300, deadline=None)
 def test_escaping_can_be_undone(text):
@@ -235,10 +291,27 @@ def test_token_files_equal_the_tokenizer(spark, scratch):
     assert sorted((r.doc_id or -1, r.ids) for r in got) == expected
     assert [r.doc_id for r in got] == [None, 1, 3, 5, 7, 9, 9]
     assert [r.start for r in got] == [sum(r.n_tokens for r in got[:k]) for k in range(len(got))]
+    digests = token_files.tokenize(docs(spark, texts)).orderBy("start").collect()
+    assert [(r.start, r.n_tokens, r.ids_crc32) for r in digests] == [(r.start, len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in got]
+    assert token_files.tokenize(docs(spark, [])).count() == 0
     segment = spark.read.parquet(f"{scratch}/tokens").orderBy("part").first().asDict()
     assert token_files.document_at(segment, 0).tolist() == got[0].ids
 
 
+def test_other_tokenizers_encode_whole_texts():
+    from tokenizers import Tokenizer
+
+    from tabular_insights.llm import token_files
+
+    with open(token_files.default_tokenizer(), encoding="utf-8") as file:
+        definition = json.load(file)
+    text = "Some words, some more words; and 12 numbers"
+    for changed in (definition, definition | {"normalizer": {"type": "Lowercase"}}, definition | {"pre_tokenizer": {"type": "Whitespace"}}):
+        encoder = token_files.WordEncoder(json.dumps(changed))
+        assert encoder.by_word == (changed is definition)
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == Tokenizer.from_str(json.dumps(changed)).encode(text, add_special_tokens=False).ids
+
+
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 4), min_size=1, max_size=12), st.integers(0, 300))
 @settings(max_examples=200, deadline=None)
 def test_knapsack_comes_nearest_from_below(counts, budget):
@@ -285,6 +358,24 @@ def test_main_text_of_odd_pages(spark):
     assert got[12] == "text 2 and 4"
 
 
+def test_marks_and_templates_do_not_cost_article_text(spark):
+    article = (
+        "<h1>Title {0}</h1><h2 id=related-work>Related work {0}</h2><p class='share-price'>It fell {0}</p><section id=search-algorithms><p>Trees {0}</p></section>"
+        "<div><i>Subscribe to our letter today</i></div><div class='related-posts'>More</div><div id=comments><article class=comment>Reader {0}</article></div>"
+    )
+    page = "<body><div class=menu>Menu</div><div class='page with-sidebar'><article>" + article + "</article></div><aside><article>Aside</article></aside></body>"
+    rows = [(k, "http://many.example/", page.format(k)) for k in range(30)] + [(50, "http://few.example/", page.format(50))]
+    rows += [(60 + k, "http://same.example/", "<article><p>Every copy stays</p></article>") for k in range(12)]
+    frame = spark.createDataFrame([(*r, "x", 1) for r in rows], "page_id long, url string, html string, host string, text int")
+    got = {r.page_id: r.text for r in html_extract.extract_main_text(frame).collect()}
+    own = "Title {0} Related work {0} It fell {0} Trees {0}"
+    assert all(got[k] == own.format(k) for k in range(30))
+    # One page does not tell its template, and pages without any difference have none.
+    assert got[50] == own.format(50) + " Subscribe to our letter today"
+    assert all(got[60 + k] == "Every copy stays" for k in range(12))
+    assert html_extract.extract_main_text(frame.limit(0)).count() == 0
+
+
 def test_wrappers_generalise_over_pages():
     pages = ["<ul><li>a</li><li>b</li></ul><p>same</p>", "<ul><li>c</li><li>d</li><li>e</li></ul><p>same</p><hr>"]
     merged = html_extract.align(*(html_extract.wrapper_of(p) for p in pages))
@@ -295,9 +386,33 @@ def test_wrappers_generalise_over_pages():
 def test_quality_model_on_held_out_rows():
     rng = np.random.default_rng(0)
     good, bad = rng.normal(0, 1, (6000, 4)), rng.normal(0, 1, (900, 4)) + [6, 0, 0, -6]
-    model = quality_model.fit(good[:2000], np.vstack([good[2000:4000], bad[:300]]))
+    model = quality_model.fit(good[:2000], np.vstack([good[2000:4000], bad[:300]]), measured=4)
     assert (model.scores(good[4000:]) >= 0.5).mean() > 0.98 and (model.scores(bad[300:]) < 0.5).mean() > 0.95
-    assert quality_model.fit(np.zeros((0, 3)), np.zeros((5, 3))).scores(np.zeros((2, 3))).tolist() == [0.5, 0.5]
+    assert quality_model.fit(np.zeros((0, 3)), np.zeros((5, 3)), measured=3).scores(np.zeros((2, 3))).tolist() == [0.5, 0.5]
+
+
+def test_words_tell_fluent_spam_from_good_text(spark):
+    rng = random.Random(9)
+    prose = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    spam = [w[::-1] for w in prose]
+    # Both kinds have the same style and differ in their words alone.
+    kinds = [rng.random() < 0.7 for _ in range(1_500)]
+    texts = [(k, " ".join(rng.choices(prose if good else spam, k=rng.randrange(60, 200))) + ".") for k, good in enumerate(kinds)]
+    frame = docs(spark, texts)
+    labels = spark.createDataFrame([(k, int(good)) for k, good in enumerate(kinds) if k % 2], "doc_id long, quality int")
+    scored = quality_model.with_score(frame, quality_model.train(frame, labels)).where(quality_model.held_out(frame.doc_id)).collect()
+    right = [(r.score >= 0.5) == kinds[r.doc_id] for r in scored]
+    assert len(right) > 400 and sum(right) > 0.95 * len(right)
+    kept = quality_model.keep_good(frame, labels)
+    assert kept.columns == frame.columns and abs(kept.count() - sum(kinds)) < 75
+    assert quality_model.keep_good(frame.limit(0), labels).count() == 0
+
+
+def test_quality_of_given_documents(spark, root):
+    tables = {name: spark.read.parquet(f"{root}/sf0.01/{name}.parquet") for name in ("documents", "labels")}
+    scored = quality_model.with_score(tables["documents"], quality_model.train(tables["documents"], tables["labels"]))
+    rated = scored.join(tables["labels"], "doc_id").where(quality_model.held_out(scored.doc_id)).collect()
+    assert sum((r.score >= 0.5) == (r.quality == 1) for r in rated) >= 0.95 * len(rated) > 20
 
 
 def test_quality_scores_of_odd_rows(spark):
