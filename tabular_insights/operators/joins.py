@@ -13,14 +13,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def _size(df: DataFrame, limit: int | None = None) -> tuple[int, int]:
-    """Rows (stopping after ``limit``) and bytes: string lengths plus eight
-    bytes per other value and per row."""
+def _size(df: DataFrame) -> tuple[int, int]:
+    """Rows and bytes: string lengths plus eight bytes per other value and per row."""
     strings = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, StringType)]
     fixed = 8 * (1 + len(df.schema.fields) - len(strings))
     total = sum(strings[1:], strings[0]) if strings else F.lit(0)
-    part = df.limit(limit) if limit is not None else df
-    row = part.agg(F.count(F.lit(1)).alias("n"), F.sum(total).alias("s")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(total).alias("s")).first()
     n = int(row["n"])
     return n, n * fixed + int(row["s"] or 0)
 
@@ -33,13 +31,11 @@ def value_bytes(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast after checking its size.
 
-    One job counts rows and bytes, stopping after ``max_rows + 1`` rows, so a
-    large input is not read in full; the values must also fit in
-    ``max_bytes``. Inputs over either limit are left to Spark's own choice (a
-    shuffled join, re-planned at run time by adaptive execution, which also
-    splits skewed partitions).
+    One job counts rows and bytes where they lie. Inputs over either limit are left to
+    Spark's own choice (a shuffled join, re-planned at run time by adaptive execution, which
+    also splits skewed partitions).
     """
-    rows, size = _size(df, max_rows + 1)
+    rows, size = _size(df)
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 

@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 from ..functions.columns import format_money, format_share
 
 
+def preview(df: DataFrame, order_by: Sequence[Column | str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in a given order, for display."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def ranked_top(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order``, numbered from 1 in that order.
 
     ``order`` must be total (end with a unique key) for the result to be
     deterministic.
     """
-    top = df.orderBy(*order).limit(n)
+    top = preview(df, order, n)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def preview(df: DataFrame, order_by: Sequence[Column | str], n: int = 20) -> DataFrame:
-    """The first ``n`` rows in a given order, for display."""
-    return df.orderBy(*order_by).limit(n)
-
-
 def sort_report(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """A fully ordered report."""
     return df.orderBy(*keys)
@@ -61,7 +61,7 @@ def format_report(df: DataFrame, money: Sequence[str] = ("sumMediaByOrg", "sumMe
 def prediction_series(scored: DataFrame, order_by: str = "prediction", n: int = 200, extra: Sequence[str] = ("label", "prediction"), tiebreak: Sequence[str] = ()) -> DataFrame:
     """``(x, label, prediction)`` for the first ``n`` rows by ``order_by``, x from 0."""
     order = [F.col(order_by).asc(), *[F.col(t).asc() for t in tiebreak]]
-    top = scored.orderBy(*order).limit(n)
+    top = preview(scored, order, n)
     return top.select(
         (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("x"), *extra
     )

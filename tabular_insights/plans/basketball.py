@@ -31,8 +31,9 @@ from ..operators.features import assemble_features, assign_split
 from ..operators.filters import find_players
 from ..operators.models import FitResult, fit_forest, fit_linear, fit_tree_classifier, fit_tree_regressor
 from ..operators.reports import comparison_series, prediction_series, ranked_top
-from ..session import read_table
+from ..session import read_table, scratch_path
 from ..sources.feeds import GAME_STATS, ingest_player_stats, ingest_team_games, read_feed_lines
+from ..sources.stability import read_stability_samples, stability_spread, write_stability_samples
 
 # Player features, in the vector order of each model.
 LINEAR_PLAYER_FEATURES = ["position", "height", "weight", "gamesPlayed", "minSecPG", "fgPct", "ftPct"]
@@ -280,6 +281,13 @@ def run_comparison_series(spark, tables_dir):
     return accuracy_series(model_stability(team_games_table(spark, tables_dir)))
 
 
+def run_read_stability_samples(spark, tables_dir, runs: int = 49):
+    """Spread of the accuracies of repeated runs, written to a CSV file and read back."""
+    path = scratch_path(spark, "stability-samples")
+    write_stability_samples(model_stability(team_games_table(spark, tables_dir), runs=runs), path)
+    return stability_spread(read_stability_samples(spark, path))
+
+
 def run_find_players(spark, tables_dir):
     """Looks up the alphabetically first surname and the last team name present."""
     players = players_table(spark, tables_dir)

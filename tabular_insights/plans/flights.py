@@ -208,11 +208,14 @@ def delay_linear(flights, weather, threshold=35, train=0.2, seed=42, state="CA")
         **threshold_hits(rows=~is_tr),
     }
     metrics = _eager_metrics(scored, aggs)
+    # Two rows, computed while the examples are still cached.
+    summary = describe_columns(scored.filter(~is_tr), ["label", "prediction"])
+    summary = spark.createDataFrame(summary.collect(), summary.schema)
     data.unpersist()
     res = FitResult(metrics, model, scored.filter(~is_tr), NO_MONTH_FEATURES)
     res.tables["coefficients"] = coefficient_table(spark, model, NO_MONTH_FEATURES)
     res.tables["feature_summary"] = describe_columns(ex, ["label", *NO_MONTH_FEATURES])
-    res.tables["test_summary"] = describe_columns(scored.filter(~is_tr), ["label", "prediction"])
+    res.tables["test_summary"] = summary
     return res
 
 
@@ -416,6 +419,35 @@ def delay_rate_by_weather(flights: DataFrame, weather: DataFrame, thresholds=DEL
                       *[(F.col(f"late{t}") / F.col("flights")).alias(f"rate{t}") for t in thresholds])
 
 
+def airline_punctuality(flights: DataFrame, threshold: float = 10) -> DataFrame:
+    """How often each airline leaves late, against the other airlines at the same airports
+    on the same days.
+
+    Flights are counted per airport, day and airline first; an airline's expectation there
+    is the late share of all others. A positive ``excess`` marks an airline that is late
+    more often than others in the same place and weather.
+    """
+    day = ["ORIGIN_AIRPORT_ID", "YEAR", "MONTH", "DAY_OF_MONTH"]
+    own = drop_cancelled(conform(flights, FLIGHTS)).groupBy(*day, "AIRLINE_ID").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_late("DEP_DELAY", threshold)).alias("late_n")
+    )
+    everyone = own.groupBy(*day).agg(F.sum("n").alias("all_n"), F.sum("late_n").alias("all_late"))
+    others = F.col("all_n") - F.col("n")
+    expected = F.try_divide(F.col("n") * (F.col("all_late") - F.col("late_n")), others)
+    per_airline = own.join(everyone, day).groupBy("AIRLINE_ID").agg(
+        F.sum("n").alias("flights"),
+        F.coalesce(F.sum(F.when(others > 0, F.col("n"))), F.lit(0)).alias("compared"),
+        F.coalesce(F.sum(F.when(others > 0, F.col("late_n"))), F.lit(0)).alias("late"),
+        F.coalesce(F.sum(expected), F.lit(0.0)).alias("expected"),
+    )
+    return per_airline.withColumn("excess", F.try_divide(F.col("late") - F.col("expected"), F.col("compared")))
+
+
+def run_airline_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late departures of every airline against those of the others."""
+    return airline_punctuality(read_table(spark, tables_dir, "flights"))
+
+
 def delay_percentiles(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile delay per airline.
 

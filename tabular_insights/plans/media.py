@@ -20,7 +20,8 @@ from ..operators.aggregates import (
 )
 from ..operators.encoding import build_dictionary, encode_with_dictionary
 from ..operators.filters import exclude_keywords, filter_periods, filter_transfer_types
-from ..operators.reports import format_report, top_shares
+from ..operators.evaluation import residuals
+from ..operators.reports import format_report, sort_report, top_shares
 from ..operators.shares import (
     cohort_pairs,
     fraction_of_total,
@@ -64,7 +65,7 @@ def org_budget_shares(transfers: DataFrame) -> DataFrame:
 
 def quarterly_spend_profile(transfers: DataFrame) -> DataFrame:
     """Total spending per quarter over all transfer types, ordered by quarter."""
-    return spend_by_quarter(transfers).orderBy(F.col("period").asc_nulls_first())
+    return sort_report(spend_by_quarter(transfers), [F.col("period").asc_nulls_first()])
 
 
 def quarterly_spend_summary(transfers: DataFrame) -> DataFrame:
@@ -233,8 +234,7 @@ def state_spend_trend(transfers: DataFrame, state: str = "AT-6") -> tuple[DataFr
         (F.col("federalState") == state) & F.col("period").isNotNull() & F.col("amount").isNotNull()
     )
     pred = F.lit(fit["intercept"]) + F.lit(fit["b_year"]) * period_year("period") + F.lit(fit["b_quarter"]) * period_quarter("period")
-    residuals = rows.withColumn("prediction", pred).withColumn("residual", F.col("amount").cast("double") - F.col("prediction"))
-    return metrics, residuals
+    return metrics, residuals(rows.withColumn("prediction", pred), "amount")
 
 
 # Quarter (YYYYQ) of each state's election.

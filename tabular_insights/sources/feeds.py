@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import parse_height, position_code
 from ..operators.joins import broadcast_if_small
 from ..session import materialize
+from .flights import parse_iso_date
 
 FEEDS = {"cumulative_player_stats": "player_stat_lines", "team_gamelogs": "gamelog_lines"}
 
@@ -230,31 +231,37 @@ GAME_FIELDS = [
     ("WinLoss", 80, "int"),
 ]
 GAME_COLUMNS = ["season"] + [n for n, _, _ in GAME_FIELDS]
+# Fields that only some analyses of games need.
+MORE_GAME_FIELDS = {"game_date": (1, "date"), "opponent_id": (15, "bigint"), "venue": (16, "text")}
 GAME_STATS = [n for n, _, _ in GAME_FIELDS[2:] if n not in ("PlusMinus", "WinLoss")]
 
 
-def parse_team_games(data: DataFrame, on_error: str = "quarantine") -> Ingested:
+def parse_team_games(data: DataFrame, on_error: str = "quarantine", more: Sequence[str] = ()) -> Ingested:
     """Type team game-log data lines (already de-duplicated), quarantining a
-    line that lacks a kept field or has one that does not parse."""
-    needed = max(i for _, i, _ in GAME_FIELDS) + 1
+    line that lacks a kept field or has one that does not parse. ``more`` names
+    further fields to keep, of ``MORE_GAME_FIELDS``."""
+    fields = GAME_FIELDS + [(name, *MORE_GAME_FIELDS[name]) for name in more]
+    needed = max(i for _, i, _ in fields) + 1
     parsed = _split(data, needed)
     values, checks = {}, []
-    for name, i, kind in GAME_FIELDS:
-        values[name] = _number(i, kind)
-        missing = F.col("_n") <= i
-        checks.append((missing, f"field {i} ({name}) missing"))
+    for name, i, kind in fields:
+        checks.append((F.col("_n") <= i, f"field {i} ({name}) missing"))
+        if kind == "text":
+            values[name] = _text(i)
+            continue
+        values[name] = parse_iso_date(F.trim(_field(i))) if kind == "date" else _number(i, kind)
         checks.append((values[name].isNull(), f"field {i} ({name}) does not parse"))
     # Report a short line by its first missing field before any parse failure.
     checks = [c for c in checks if "missing" in c[1]] + [c for c in checks if "parse" in c[1]]
-    return _route(parsed, values, checks, GAME_COLUMNS, on_error)
+    return _route(parsed, values, checks, [*GAME_COLUMNS, *more], on_error)
 
 
-def ingest_team_games(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
+def ingest_team_games(lines: DataFrame, on_error: str = "quarantine", more: Sequence[str] = ()) -> Ingested:
     """Typed box-score rows, one per team per game, with the win label.
 
     Lines equal in season and text count once, so a retried file adds nothing.
     """
-    return parse_team_games(first_copies(read_feed_lines(lines)), on_error)
+    return parse_team_games(first_copies(read_feed_lines(lines)), on_error, more)
 
 
 def write_ingested(ingested: Ingested, path: str, mode: str = "errorifexists") -> str:
