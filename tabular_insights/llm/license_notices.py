@@ -154,7 +154,7 @@ def find_notices(
             words = content.translate(WORD_BYTES).split()
             line = f" {b' '.join(words).decode()} "
             counts.append(len(words))
-            rows.append([_row(line, match, labels) for match in finder.find(line)])
+            rows.append(list(_rows(line, finder.find(line), labels)))
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(rows, MATCHES)], ["n_words", "notices"])
 
     found = unused_name(docs, "found")
@@ -162,16 +162,21 @@ def find_notices(
     return searched.withColumns({"n_words": F.col(f"{found}.n_words"), "notices": F.col(f"{found}.notices")}).drop(found)
 
 
-def _row(line: str, match: Match, labels: Mapping[str, str]) -> dict:
-    words = line[match.start : match.end]
-    return {
-        "notice": match.notice,
-        "label": labels[match.notice],
-        "first_word": line.count(" ", 0, match.start) - 1,
-        "n_words": words.count(" ") + 1,
-        "edits": match.edits,
-        "found": words,
-    }
+def _rows(line: str, matches: list[Match], labels: Mapping[str, str]) -> Iterator[dict]:
+    """Matches in text order with their places in words, counted in one pass over the line."""
+    at, spaces = 0, 0
+    for match in sorted(matches, key=lambda m: (m.start, m.notice)):
+        spaces += line.count(" ", at, match.start)
+        at = match.start
+        words = line[match.start : match.end]
+        yield {
+            "notice": match.notice,
+            "label": labels[match.notice],
+            "first_word": spaces - 1,
+            "n_words": words.count(" ") + 1,
+            "edits": match.edits,
+            "found": words,
+        }
 
 
 def license_labels(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tabular_insights.llm.tables import WHITESPACE, saved, small_side, unused_name
+from tabular_insights.llm.tables import WHITESPACE, saved, small_side
 from tabular_insights.session import read_table
 
 # Weights of the sources in code-point order, repeated as often as needed.
@@ -27,7 +27,7 @@ MAX_PASSES = 2
 # Words that are left to the dynamic program, about. A larger remainder is first reduced
 # by taking one more document of the longest lengths.
 KNAPSACK_BUDGET = 5_000
-# Documents of one source and length that one task puts in order.
+# Documents of one source and length that one task puts in order, about.
 GROUP_ROWS = 20_000
 
 
@@ -135,34 +135,35 @@ def plan_mix(counts: DataFrame, weights: Sequence[float] = WEIGHTS, total: float
     return rows.groupBy("source").applyInPandas(_fit_source, schema)
 
 
-def mix_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTAL, seed: int = 7) -> DataFrame:
-    """How often each document is used: one row per document, with ``uses``.
+def add_cuts(plan: DataFrame, rows: DataFrame) -> DataFrame:
+    """``plan`` with ``cut``, the ``extra``-th smallest ``order`` of each source and length.
 
-    ``docs`` has doc_id, source and size. Groups of documents with the same source and
-    length are cut into buckets by the seeded hash; a bucket below the cut is taken whole,
-    one above it not at all, and only the bucket with the cut is put in order. The share
-    of all documents that a group holds therefore does not matter.
+    ``rows`` has source, size and order, an evenly spread hash. The range of hashes is cut
+    into buckets of about ``GROUP_ROWS`` rows. Their counts tell in which bucket the cut
+    lies, and only the rows of that one are put in order, so the share of all documents
+    that a source and length hold does not matter.
     """
-    counts = docs.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
-    plan = saved(plan_mix(counts, weights, total), "mix-plan")
-    goal = small_side(plan).withColumnsRenamed({"source": "plan_source", "size": "plan_size"})
-    rows = docs.join(goal, F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("size") == F.col("plan_size"))).drop("plan_source", "plan_size")
-    rows = rows.withColumn("order", F.xxhash64("doc_id", F.lit(seed)))
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("order"), F.ceil(F.col("n") / GROUP_ROWS)))
-
-    group = Window.partitionBy("source", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (
-        rows.where(F.col("n") > GROUP_ROWS)
-        .groupBy("source", "size", "bucket")
-        .agg(F.count(F.lit(1)).alias("own"))
-        .withColumn("before", F.coalesce(F.sum("own").over(group), F.lit(0)))
-        .select(F.col("source").alias("b_source"), F.col("size").alias("b_size"), F.col("bucket").alias("b_bucket"), "before")
-    )
-    same = F.col("source").eqNullSafe(F.col("b_source")) & (F.col("size") == F.col("b_size")) & (F.col("bucket") == F.col("b_bucket"))
-    placed = rows.join(buckets, same, "left").drop("b_source", "b_size", "b_bucket")
-    rank = F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy("order", "doc_id"))
-    taken = (rank + F.coalesce("before", F.lit(0)) <= F.col("extra")).cast("long")
-    return placed.select("doc_id", "source", "size", "source_size", "target", (F.col("passes") + taken).alias("uses"))
+    open_groups = plan.where((F.col("extra") > 0) & (F.col("extra") < F.col("n"))).select("source", "size", "n", "extra")
+    n_buckets = F.ceil(F.col("n") / GROUP_ROWS)
+    bucket = F.least(F.floor((F.col("order") / 2.0**64 + 0.5) * n_buckets), n_buckets - 1)
+    placed = _with_group(rows, open_groups, "inner").withColumn("bucket", bucket)
+
+    earlier = Window.partitionBy("source", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("source", "size", "extra", "bucket").agg(F.count(F.lit(1)).alias("own"))
+    counts = counts.withColumn("place", F.col("extra") - F.coalesce(F.sum("own").over(earlier), F.lit(0)))
+    cut_buckets = saved(counts.where(F.col("place").between(1, F.col("own"))).select("source", "size", F.col("bucket").alias("cut_bucket"), "place"), "mix-buckets")
+
+    within = _with_group(placed.select("source", "size", "order", "bucket"), cut_buckets, "inner").where("bucket = cut_bucket")
+    rank = F.row_number().over(Window.partitionBy("source", "size").orderBy("order"))
+    cuts = within.withColumn("rank", rank).where("rank = place").select("source", "size", F.col("order").alias("cut"))
+    return _with_group(plan, cuts, "left", checked=False)
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, how: str, checked: bool = True) -> DataFrame:
+    """``rows`` with the columns that ``groups`` has for their source and length."""
+    own = groups.withColumnsRenamed({"source": "group_source", "size": "group_size"})
+    same = F.col("source").eqNullSafe(F.col("group_source")) & (F.col("size") == F.col("group_size"))
+    return rows.join(small_side(own) if checked else own, same, how).drop("group_source", "group_size")
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTAL, seed: int = 7, id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -172,25 +173,44 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTA
     of the mix relative to all documents. No document is used more than twice.
 
     Null and empty texts have size zero; they follow their source's whole passes. Rows
-    that share an id are counted and taken one by one. An empty table gives no rows.
+    that share an id are counted and taken one by one, but rows that also share their text
+    are used equally often. An empty table gives no rows.
     """
-    sized = docs.select(F.col(id).alias("doc_id"), F.col(source).cast("string").alias("source"), n_words(F.col(text)).alias("size"))
-    return mix_sizes(saved(sized, "document-sizes"), weights, total, seed).withColumnRenamed("doc_id", id)
+    columns = ("source", "size", "source_size", "target", "uses")
+    rows = docs.select(F.col(id).alias("doc_id"), *_measured(id, source, text, seed))
+    rows = saved(rows, "document-sizes")
+    return _with_uses(rows, mix_plan(rows, weights, total)).select(F.col("doc_id").alias(id), *columns)
+
+
+def _measured(id: str, source: str, text: str, seed: int) -> list[Column]:
+    """Source, size and seeded order of a document."""
+    return [F.col(source).cast("string").alias("source"), n_words(F.col(text)).alias("size"), F.xxhash64(F.col(id), F.col(text), F.lit(seed)).alias("order")]
+
+
+def mix_plan(rows: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTAL) -> DataFrame:
+    """The written plan of ``rows`` (source, size and order): one row per source and length
+    with its whole ``passes`` and the ``cut`` up to which documents are taken once more."""
+    counts = rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
+    return saved(add_cuts(saved(plan_mix(counts, weights, total), "mix-counts"), rows), "mix-plan")
+
+
+def _with_uses(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    once_more = (F.col("extra") == F.col("n")) | ((F.col("extra") > 0) & (F.col("order") <= F.col("cut")))
+    return _with_group(rows, plan, "left").withColumn("uses", F.col("passes") + F.coalesce(once_more, F.lit(False)).cast("long"))
 
 
 def apply_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTAL, seed: int = 7, id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix uses it.
+    """The mixed corpus: each row of ``docs`` as often as ``mix`` uses it.
 
-    Columns are unchanged. Rows that share an id are spread over their common uses.
+    Columns are unchanged. A row's own source, length and hash tell its uses, so texts are
+    not shuffled as long as the plan is small enough to send to every executor.
     """
-    uses = mix(docs, weights, total, seed, id, source, text)
-    mark, often, total_uses, n_rows = (unused_name(docs, c) for c in ("mix_id", "mix_uses", "mix_total", "mix_rows"))
-    per_id = uses.groupBy(F.col(id).alias(mark)).agg(F.sum("uses").alias(total_uses), F.count(F.lit(1)).alias(n_rows))
-    joined = docs.join(small_side(per_id.where(F.col(total_uses) > 0)), F.col(id).eqNullSafe(F.col(mark)))
-    turn = F.row_number().over(Window.partitionBy(id).orderBy(id))
-    times = F.floor(F.col(total_uses) / F.col(n_rows)) + (turn <= F.col(total_uses) % F.col(n_rows)).cast("long")
-    repeated = joined.withColumn(often, times).withColumn(often, F.explode(F.array_repeat(F.lit(0), F.col(often).cast("int"))))
-    return repeated.select(*docs.columns)
+    measured = _measured(id, source, text, seed)
+    plan = mix_plan(saved(docs.select(*measured), "document-sizes"), weights, total)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    uses = _with_uses(docs.select(row, *measured), plan)
+    repeated = uses.select("row", F.explode(F.array_repeat(F.lit(0), F.col("uses").cast("int"))))
+    return repeated.select("row.*")
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -343,6 +343,23 @@ def test_mix_meets_its_targets(spark, monkeypatch, group):
     assert mixed.columns == frame.columns and mixed.count() == sum(r.uses for r in rows)
 
 
+def test_mixed_rows_keep_their_columns_and_need_no_ids(spark):
+    rows = [(None if k % 3 else k, f"{k} " + "w " * (k % 4), "a" if k % 5 else "b", k, None) for k in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, size int, cut string")
+    mixed = Counter(tuple(r) for r in source_mix.apply_mix(frame).collect())
+    assert set(mixed) <= set(rows) and max(mixed.values()) <= 2
+    uses = Counter()
+    for r in source_mix.mix(frame).collect():
+        uses[r.doc_id, r.source, r.size] += r.uses
+    again = Counter()
+    for (doc_id, text, source, *_), n in mixed.items():
+        again[doc_id, source, len(text.split())] += n
+    assert +uses == +again
+    target = {r.source: r.target for r in source_mix.mix(frame).collect()}
+    assert all(abs(sum(n * size for (_, s, size), n in again.items() if s == source) - t) <= 1 for source, t in target.items())
+    assert source_mix.apply_mix(frame.limit(0)).count() == 0
+
+
 def test_main_text_of_odd_pages(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><ul><li><a href=x>menu</a><li>more</ul></nav>"
