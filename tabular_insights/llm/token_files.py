@@ -16,7 +16,6 @@ import json
 import os
 import re
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
@@ -129,16 +128,10 @@ def frequent_words(texts: DataFrame, encoder: WordEncoder) -> dict[str, bytes]:
     if not encoder.by_word:
         return {}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(() if irregular(text) else pieces_of(text))
-        some = {piece: n for piece, n in counts.items() if n > 1}
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.string()), pa.array(some.values(), pa.int64())], ["piece", "n"])
-
-    sample = texts.sample(min(1.0, SAMPLE_ROWS / max(1, texts.count())), seed=1).mapInArrow(count, "piece string, n long")
-    pieces = sample.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), "piece").limit(SHARED_WORDS).select("piece").toArrow()
+    sample = texts.sample(min(1.0, SAMPLE_ROWS / max(1, texts.count())), seed=1)
+    # Cut before every space, as pieces_of does.
+    counts = sample.select(F.explode(F.split("text", "(?= )")).alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    pieces = counts.where("n > 1").orderBy(F.col("n").desc(), "piece").limit(SHARED_WORDS).select("piece").toArrow()
     return {piece: encoder.learn(piece) for piece in pieces.column(0).to_pylist()}
 
 
