@@ -28,7 +28,7 @@ from ..operators.evaluation import (
     tree_rules,
 )
 from ..operators.features import assemble_features, assign_split
-from ..operators.filters import find_players
+from ..operators.filters import find_players, model_frame
 from ..operators.models import FitResult, fit_forest, fit_linear, fit_tree_classifier, fit_tree_regressor
 from ..operators.reports import comparison_series, prediction_series, ranked_top
 from ..session import read_table, scratch_path
@@ -59,7 +59,7 @@ def team_games_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _player_examples(players: DataFrame, features, train: float, seed: int) -> DataFrame:
-    ex = players.select("season", "ID", F.col("pointsPG").cast("double").alias("label"), *features)
+    ex = model_frame(players, "pointsPG", features, ["season", "ID"])
     return assemble_features(assign_split(ex, train, ["ID"], seed), features).drop(*features)
 
 

@@ -29,7 +29,15 @@ from ..operators.evaluation import (
     tree_rules,
 )
 from ..operators.features import assemble_features, decode_labels, index_labels
-from ..operators.filters import adverse_condition, drop_cancelled, filter_adverse_weather, filter_airport_stations
+from ..operators.filters import (
+    adverse_condition,
+    drop_cancelled,
+    fill_missing,
+    filter_adverse_weather,
+    filter_airport_stations,
+    filter_outcomes,
+    filter_region,
+)
 from ..operators.joins import broadcast_if_small, spread
 from ..operators.models import (
     FitResult,
@@ -75,7 +83,7 @@ RAW_FLIGHT_COLUMNS = [f.name for f in FLIGHTS.fields]
 def _flown(flights: DataFrame, state: str | None, months=None) -> DataFrame:
     f = drop_cancelled(conform(flights, FLIGHTS))
     if state is not None:
-        f = f.filter(F.col("ORIGIN_STATE_ABR") == F.lit(state))
+        f = filter_region(f, "ORIGIN_STATE_ABR", state)
     if months is not None:
         f = f.filter(F.col("MONTH").isin(*months))
     return f
@@ -127,7 +135,7 @@ def delay_examples(
         out = f.join(broadcast_if_small(w), f["fl_date"] == w["_date"]).drop("_date")
         feature_cols = SCHEDULE_FEATURES + WEATHER_FEATURES
         lead = ["STATION", "fl_date"]
-    out = out.na.fill(0, subset=feature_cols)
+    out = fill_missing(out, 0, feature_cols)
     tail = ["is_train"] if train is not None else []
     return out.select(*lead, "label", *feature_cols, *tail)
 
@@ -285,7 +293,7 @@ def delay_tree_regression(flights, months=(1, 2, 3), threshold=35, train=0.7, se
 def hit_series(flights, weather, n=500, **kw) -> DataFrame:
     """The first ``n`` late test flights the linear model scores at least 0.5, as ``(x, label, prediction)``."""
     res = delay_linear(flights, weather, **kw)
-    hits = res.scored.filter((F.col("label") == 1) & (F.col("prediction") >= 0.5))
+    hits = filter_outcomes(res.scored, "hit")
     return prediction_series(hits, "prediction", n, extra=("STATION", "fl_date", "label", "prediction"), tiebreak=("STATION", "fl_date"))
 
 
@@ -312,7 +320,7 @@ def flight_weather_profile(flights, weather, threshold=35, state="CA") -> DataFr
     stations = station_weather(weather).select(F.col("_date").alias("fl_date"), *[F.col(c).cast("double").alias(c) for c in WEATHER_FEATURES])
     sides = [
         _summaries_by_date(departures, ["label", *SCHEDULE_FEATURES], "departures"),
-        _summaries_by_date(stations.na.fill(0, subset=WEATHER_FEATURES), WEATHER_FEATURES, "stations"),
+        _summaries_by_date(fill_missing(stations, 0, WEATHER_FEATURES), WEATHER_FEATURES, "stations"),
     ]
     days = sides[0].join(sides[1], "fl_date").select(
         (F.col("departures_n") * F.col("stations_n")).alias("n"), F.inline(F.concat("departures_of", "stations_of"))

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import period_quarter, period_year
-from ..functions.rules import PARTY_FLAGS, flag_columns, tag_by_period_rules, tag_by_rules
+from ..functions.rules import tag_by_period_rules, tag_by_rules, tag_flags
 from ..operators.aggregates import (
     describe_columns,
+    distinct_keys,
     money_sum,
     spend_by_quarter,
     transfer_type_totals,
 )
 from ..operators.encoding import build_dictionary, encode_with_dictionary
-from ..operators.filters import exclude_keywords, filter_periods, filter_transfer_types
+from ..operators.filters import exclude_keywords, filter_periods, filter_region, filter_transfer_types, tag_constant
 from ..operators.evaluation import residuals
 from ..operators.reports import format_report, sort_report, top_shares
 from ..operators.shares import (
@@ -81,9 +82,8 @@ def org_share_of_total(transfers: DataFrame) -> DataFrame:
 
 def party_tags(transfers: DataFrame) -> DataFrame:
     """Party code and multi-hot party flags for every distinct organisation."""
-    orgs = transfers.select("organisation").where(F.col("organisation").isNotNull()).distinct()
-    tagged = orgs.withColumn("polOr", tag_by_rules("organisation"))
-    return tagged.withColumns(flag_columns("polOr", PARTY_FLAGS))
+    tagged = distinct_keys(transfers, "organisation").withColumn("polOr", tag_by_rules("organisation"))
+    return tag_flags(tagged, code_col="polOr")
 
 
 def party_code_by_government(transfers: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def encode_transfers(transfers: DataFrame, dictionary: DataFrame) -> DataFrame:
 def non_political_cohort(transfers: DataFrame, match: str = "all") -> DataFrame:
     """Budget shares of the comparison cohort outside the ministries, party code 0."""
     kept = filter_periods(exclude_keywords(filter_transfer_types(transfers), match=match))
-    return cohort_pairs(kept).withColumn("polOr", F.lit(0))
+    return tag_constant(cohort_pairs(kept), "polOr", 0)
 
 
 def normalized_share_matrix(transfers: DataFrame) -> DataFrame:
@@ -230,9 +230,8 @@ def state_spend_trend(transfers: DataFrame, state: str = "AT-6") -> tuple[DataFr
         ],
         "name string, value double",
     )
-    rows = filter_transfer_types(transfers).filter(
-        (F.col("federalState") == state) & F.col("period").isNotNull() & F.col("amount").isNotNull()
-    )
+    payments = filter_region(filter_transfer_types(transfers), "federalState", state)
+    rows = payments.filter(F.col("period").isNotNull() & F.col("amount").isNotNull())
     pred = F.lit(fit["intercept"]) + F.lit(fit["b_year"]) * period_year("period") + F.lit(fit["b_quarter"]) * period_quarter("period")
     return metrics, residuals(rows.withColumn("prediction", pred), "amount")
 
