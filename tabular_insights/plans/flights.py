@@ -11,6 +11,8 @@ partitioning.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,9 +49,21 @@ from ..operators.models import (
     fit_tree_classifier,
     fit_tree_regressor,
 )
+from ..operators.paired import (
+    LinearFit,
+    PairedExamples,
+    PairedTree,
+    fit_paired_linear,
+    fit_paired_trees,
+    judge_chances,
+    logistic_loss,
+    paired_examples,
+    split_points,
+    squared_loss,
+)
 from ..operators.reports import prediction_series
 from ..schemas import FLIGHTS, WEATHER
-from ..session import read_table
+from ..session import cached, read_table
 from ..sources.flights import (
     FLIGHT_OUTPUT,
     dated_weather,
@@ -99,7 +113,7 @@ def station_weather(weather: DataFrame, stations: str = "all") -> DataFrame:
     return w
 
 
-def delay_examples(
+def example_sides(
     flights: DataFrame,
     weather: DataFrame | None,
     state: str | None = "CA",
@@ -108,11 +122,9 @@ def delay_examples(
     train: float | None = None,
     seed: int = 42,
     months=None,
-) -> DataFrame:
-    """Labelled examples: flown departures, each paired with every chosen
-    station's weather row of its date (``weather=None`` gives schedule features
-    only). NULL or NaN features become 0; with ``train`` set, ``is_train``
-    marks the seeded split of flights."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """The two tables whose rows of one ``fl_date`` are paired as examples: labelled flown
+    departures and the weather of the chosen stations. NULL or NaN features are 0."""
     f = _flown(flights, state, months)
     cols = [
         threshold_label("DEP_DELAY", threshold).alias("label"),
@@ -123,21 +135,47 @@ def delay_examples(
     ]
     if train is not None:
         cols.append((unit_hash(seed, *RAW_FLIGHT_COLUMNS) < F.lit(float(train))).alias("is_train"))
-    f = spread(f.select(*cols))
+    departures = fill_missing(spread(f.select(*cols)), 0, SCHEDULE_FEATURES)
     if weather is None:
-        out = f
-        feature_cols = SCHEDULE_FEATURES
-        lead = ["fl_date"]
-    else:
-        w = station_weather(weather, stations).filter(F.col("_date").isNotNull()).select(
-            "STATION", "_date", *[F.col(c).cast("double").alias(c) for c in WEATHER_FEATURES]
-        )
-        out = f.join(broadcast_if_small(w), f["fl_date"] == w["_date"]).drop("_date")
-        feature_cols = SCHEDULE_FEATURES + WEATHER_FEATURES
-        lead = ["STATION", "fl_date"]
-    out = fill_missing(out, 0, feature_cols)
-    tail = ["is_train"] if train is not None else []
-    return out.select(*lead, "label", *feature_cols, *tail)
+        return departures, None
+    w = station_weather(weather, stations).filter(F.col("_date").isNotNull()).select(
+        "STATION", F.col("_date").alias("fl_date"), *[F.col(c).cast("double").alias(c) for c in WEATHER_FEATURES]
+    )
+    return departures, fill_missing(w, 0, WEATHER_FEATURES)
+
+
+def pair_sides(departures: DataFrame, stations: DataFrame | None) -> DataFrame:
+    """Every departure with every station's weather of its date."""
+    tail = ["is_train"] if "is_train" in departures.columns else []
+    if stations is None:
+        return departures.select("fl_date", "label", *SCHEDULE_FEATURES, *tail)
+    pairs = departures.join(broadcast_if_small(stations), "fl_date")
+    return pairs.select("STATION", "fl_date", "label", *ALL_FEATURES, *tail)
+
+
+def delay_examples(
+    flights: DataFrame,
+    weather: DataFrame | None,
+    state: str | None = "CA",
+    stations: str = "airport",
+    threshold: float = 10,
+    train: float | None = None,
+    seed: int = 42,
+    months=None,
+) -> DataFrame:
+    """Labelled examples: flown departures, each paired with every chosen
+    station's weather row of its date (``weather=None`` gives schedule features
+    only). NULL or NaN features become 0; with ``train`` set, ``is_train``
+    marks the seeded split of flights."""
+    return pair_sides(*example_sides(flights, weather, state, stations, threshold, train, seed, months))
+
+
+def training_pairs(departures: DataFrame, stations: DataFrame, features, label: str = "label") -> PairedExamples:
+    """The training examples of both sides in blocks, which are far smaller than the pairs."""
+    return paired_examples(
+        departures.filter("is_train"), stations, "fl_date",
+        [c for c in features if c in SCHEDULE_FEATURES], [c for c in features if c in WEATHER_FEATURES], label,
+    )
 
 
 def fit_and_score(examples: DataFrame, features, fit, prepare=None):
@@ -203,6 +241,12 @@ def classify(
 # --- analyses -------------------------------------------------------------------
 
 
+def _linear_fit(departures: DataFrame, stations: DataFrame, features, loss) -> LinearFit:
+    pairs = training_pairs(departures, stations, features)
+    with cached(pairs.blocks):
+        return fit_paired_linear(pairs, [loss])
+
+
 def delay_linear(flights, weather, threshold=35, train=0.2, seed=42, state="CA") -> FitResult:
     """Least squares on a 0/1 late label, all-station weather, 23 features."""
     spark = flights.sparkSession
@@ -236,11 +280,26 @@ def delay_logistic(flights, weather, threshold=10, train=0.3, seed=42, state="CA
     return res
 
 
+def _paired_tree(departures: DataFrame, stations: DataFrame, features, depth: int, bins: int, label: str = "label") -> PairedTree:
+    pairs = training_pairs(departures, stations, features, label)
+    points = split_points(departures.filter("is_train"), pairs.left, bins) | split_points(stations, pairs.right, bins)
+    with cached(pairs.blocks):
+        return fit_paired_trees(pairs, points, depth)[0]
+
+
+def _test_report(scored: DataFrame, model, features, prediction: str = "prediction", extra: dict | None = None) -> FitResult:
+    """Metrics of scored examples. They are scored while they are counted, and not kept."""
+    test = ~F.col("is_train")
+    aggs = {"train_rows": F.count_if(F.col("is_train"))} | classification_aggs("label", prediction, test) | (extra or {})
+    return FitResult(_eager_metrics(scored, aggs), model, scored.filter(test), list(features))
+
+
 def delay_tree(flights, weather, threshold=10, train=0.3, seed=42, state="CA", depth=3, bins=200) -> FitResult:
     """Gini tree, airport stations, 20 continuous features."""
-    ex = delay_examples(flights, weather, state, "airport", threshold, train, seed)
-    res = classify(ex, ROUTE_WEATHER_FEATURES, lambda d, label="label": fit_tree_classifier(d, label, depth=depth, bins=bins, seed=seed))
-    res.tables["importances"] = importance_table(flights.sparkSession, res.model, ROUTE_WEATHER_FEATURES)
+    sides = example_sides(flights, weather, state, "airport", threshold, train, seed)
+    tree = _paired_tree(*sides, ROUTE_WEATHER_FEATURES, depth, bins)
+    res = _test_report(pair_sides(*sides).withColumn("prediction", tree.predict()), tree, tree.features)
+    res.tables["importances"] = importance_table(flights.sparkSession, tree, tree.features)
     return res
 
 
