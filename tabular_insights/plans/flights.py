@@ -311,11 +311,17 @@ def delay_tree_all_stations(flights, weather, threshold=35, train=0.5, seed=42,
     return res
 
 
-def delay_tree_indexed(flights, weather, threshold=25, train=0.7, seed=42, state="CA") -> FitResult:
+def delay_tree_indexed(flights, weather, threshold=25, train=0.7, seed=42, state="CA", depth=5, bins=32) -> FitResult:
     """Default Gini tree (depth 5, 32 bins) on frequency-indexed labels, airport stations, 24 features."""
-    ex = delay_examples(flights, weather, state, "airport", threshold, train, seed)
-    res = classify(ex, ALL_FEATURES, lambda d, label="label": fit_tree_classifier(d, label, seed=seed), index_label=True)
-    res.tables["importances"] = importance_table(flights.sparkSession, res.model, ALL_FEATURES)
+    departures, stations = example_sides(flights, weather, state, "airport", threshold, train, seed)
+    examples = pair_sides(departures, stations)
+    indexer = index_labels("label", "indexedLabel").fit(examples)
+    tree = _paired_tree(indexer.transform(departures), stations, ALL_FEATURES, depth, bins, "indexedLabel")
+    scored = decode_labels(indexer.labels, "prediction", "predictedLabel").transform(examples.withColumn("prediction", tree.predict()))
+    scored = scored.withColumn("decoded", F.col("predictedLabel").cast("double"))
+    error = {"test_error": classification_error("label", "decoded", ~F.col("is_train"))}
+    res = _test_report(scored, tree, tree.features, "decoded", error)
+    res.tables["importances"] = importance_table(flights.sparkSession, tree, tree.features)
     return res
 
 
