@@ -679,30 +679,26 @@ def run_late_rate_by_origin(spark, tables_dir):
 
 def delay_model_comparison(flights, weather, threshold=10, train=0.3, seed=42, state="CA", trees=20) -> DataFrame:
     """Logistic regression, a Gini tree (depth 3, 200 bins) and a random forest
-    fitted on one cached example table and one split (airport stations,
-    20 features), each scored on the same test flights: percent correct, the
-    majority-class rate and the ROC area of the predicted probability.
+    fitted on the same examples and one split (airport stations, 20 features),
+    each scored on the same test flights: percent correct, the majority-class
+    rate and the ROC area of the predicted probability.
     """
-    spark = flights.sparkSession
-    ex = delay_examples(flights, weather, state, "airport", threshold, train, seed)
-    data = assemble_features(ex, ROUTE_WEATHER_FEATURES).drop(*ROUTE_WEATHER_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    fits = {
-        "logistic": lambda d: fit_logistic(d),
-        "tree": lambda d: fit_tree_classifier(d, depth=3, bins=200, seed=seed),
-        "forest": lambda d: fit_forest(d, trees=trees, seed=seed),
+    departures, stations = example_sides(flights, weather, state, "airport", threshold, train, seed)
+    learned = training_pairs(departures, stations, ROUTE_WEATHER_FEATURES)
+    tested = training_pairs(departures.withColumn("is_train", ~F.col("is_train")), stations, ROUTE_WEATHER_FEATURES)
+    points = {
+        bins: split_points(departures.filter("is_train"), learned.left, bins) | split_points(stations, learned.right, bins)
+        for bins in (200, 32)
     }
-    rows = []
-    try:
-        train_rows = data.filter(F.col("is_train"))
-        test_rows = data.filter(~F.col("is_train"))
-        for name, fit in fits.items():
-            model = fit(train_rows)
-            scored = model.transform(test_rows).withColumn("score", vector_to_array("probability")[1])
-            m = scored.agg(*[c.alias(k) for k, c in classification_aggs().items()]).first()
-            rows.append((name, float(m["test_rows"]), m["accuracy"], m["majority_rate"], area_under_roc(scored, "label", "score")))
-    finally:
-        data.unpersist()
-    return spark.createDataFrame(rows, "model string, test_rows double, accuracy double, majority_rate double, auc double")
+    few = math.ceil(math.sqrt(len(ROUTE_WEATHER_FEATURES)))
+    with cached(learned.blocks), cached(tested.blocks):
+        models = {
+            "logistic": [fit_paired_linear(learned, [logistic_loss])],
+            "tree": fit_paired_trees(learned, points[200], 3),
+            "forest": fit_paired_trees(learned, points[32], 5, trees, few, seed),
+        }
+        rows = [{"model": name} | judge_chances(tested, fits) for name, fits in models.items()]
+    return flights.sparkSession.createDataFrame(rows, "model string, test_rows double, accuracy double, majority_rate double, auc double")
 
 
 def run_delay_model_comparison(spark, tables_dir):
