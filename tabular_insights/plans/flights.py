@@ -305,9 +305,10 @@ def delay_tree(flights, weather, threshold=10, train=0.3, seed=42, state="CA", d
 
 def delay_tree_all_stations(flights, weather, threshold=35, train=0.5, seed=42, state="CA", depth=5, bins=32) -> FitResult:
     """Gini tree, all stations, 24 features."""
-    ex = delay_examples(flights, weather, state, "all", threshold, train, seed)
-    res = classify(ex, ALL_FEATURES, lambda d, label="label": fit_tree_classifier(d, label, depth=depth, bins=bins, seed=seed))
-    res.tables["rules"] = tree_rules(flights.sparkSession, res.model, ALL_FEATURES)
+    sides = example_sides(flights, weather, state, "all", threshold, train, seed)
+    tree = _paired_tree(*sides, ALL_FEATURES, depth, bins)
+    res = _test_report(pair_sides(*sides).withColumn("prediction", tree.predict()), tree, tree.features)
+    res.tables["rules"] = tree_rules(flights.sparkSession, tree, tree.features)
     return res
 
 
