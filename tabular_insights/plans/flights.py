@@ -250,8 +250,10 @@ def _linear_fit(departures: DataFrame, stations: DataFrame, features, loss) -> L
 def delay_linear(flights, weather, threshold=35, train=0.2, seed=42, state="CA") -> FitResult:
     """Least squares on a 0/1 late label, all-station weather, 23 features."""
     spark = flights.sparkSession
-    ex = delay_examples(flights, weather, state, "all", threshold, train, seed)
-    data, model, scored = fit_and_score(ex, NO_MONTH_FEATURES, lambda d: fit_linear(d))
+    sides = example_sides(flights, weather, state, "all", threshold, train, seed)
+    model = _linear_fit(*sides, NO_MONTH_FEATURES, squared_loss)
+    ex = pair_sides(*sides)
+    scored = ex.withColumn("prediction", model.score())
     is_tr = F.col("is_train")
     aggs = {
         "train_rows": F.count_if(is_tr),
@@ -259,15 +261,10 @@ def delay_linear(flights, weather, threshold=35, train=0.2, seed=42, state="CA")
         **regression_aggs(rows=is_tr),
         **threshold_hits(rows=~is_tr),
     }
-    metrics = _eager_metrics(scored, aggs)
-    # Two rows, computed while the examples are still cached.
-    summary = describe_columns(scored.filter(~is_tr), ["label", "prediction"])
-    summary = spark.createDataFrame(summary.collect(), summary.schema)
-    data.unpersist()
-    res = FitResult(metrics, model, scored.filter(~is_tr), NO_MONTH_FEATURES)
+    res = FitResult(_eager_metrics(scored, aggs), model, scored.filter(~is_tr), NO_MONTH_FEATURES)
     res.tables["coefficients"] = coefficient_table(spark, model, NO_MONTH_FEATURES)
     res.tables["feature_summary"] = describe_columns(ex, ["label", *NO_MONTH_FEATURES])
-    res.tables["test_summary"] = summary
+    res.tables["test_summary"] = describe_columns(res.scored, ["label", "prediction"])
     return res
 
 
@@ -650,7 +647,7 @@ def run_score_delay_examples(spark, tables_dir):
     """Scores the examples with the linear delay model fitted on the same tables."""
     flights, weather = _fw(spark, tables_dir)
     model = delay_linear(flights, weather).model
-    return score_delay_examples(flights, weather, model.intercept, list(model.coefficients))
+    return score_delay_examples(flights, weather, model.intercept, model.coefficients)
 
 
 def late_rate_by_origin(flights: DataFrame, thresholds=DELAY_THRESHOLDS) -> DataFrame:
