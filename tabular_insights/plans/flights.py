@@ -14,14 +14,12 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import hhmm_to_hour, is_late, threshold_label, unit_hash
 from ..operators.aggregates import describe_columns
 from ..operators.evaluation import (
-    area_under_roc,
     classification_aggs,
     classification_error,
     coefficient_table,
@@ -44,9 +42,6 @@ from ..operators.joins import broadcast_if_small, spread
 from ..operators.models import (
     FitResult,
     fit_forest,
-    fit_linear,
-    fit_logistic,
-    fit_tree_classifier,
     fit_tree_regressor,
 )
 from ..operators.paired import (
@@ -270,9 +265,11 @@ def delay_linear(flights, weather, threshold=35, train=0.2, seed=42, state="CA")
 
 def delay_logistic(flights, weather, threshold=10, train=0.3, seed=42, state="CA") -> FitResult:
     """Unregularised logistic regression, airport stations, 20 features."""
-    ex = delay_examples(flights, weather, state, "airport", threshold, train, seed)
-    res = classify(ex, ROUTE_WEATHER_FEATURES, lambda d, label="label": fit_logistic(d, label))
-    res.tables["coefficients"] = coefficient_table(flights.sparkSession, res.model, ROUTE_WEATHER_FEATURES)
+    sides = example_sides(flights, weather, state, "airport", threshold, train, seed)
+    model = _linear_fit(*sides, ROUTE_WEATHER_FEATURES, logistic_loss)
+    ex = pair_sides(*sides)
+    res = _test_report(ex.withColumn("prediction", (model.score() > 0).cast("double")), model, ROUTE_WEATHER_FEATURES)
+    res.tables["coefficients"] = coefficient_table(flights.sparkSession, model, ROUTE_WEATHER_FEATURES)
     res.tables["feature_summary"] = describe_columns(ex, ["label", *ROUTE_WEATHER_FEATURES])
     return res
 
