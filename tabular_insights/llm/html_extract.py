@@ -65,10 +65,8 @@ NEUTRAL_MARKS = frozenset(
 ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd".split())
 MAIN_TAGS = ("article", "main")
 
-# Longest run of tokens that is looked for as a repeated block, and the number of node
-# pairs up to which two wrappers are compared in full.
+# Longest run of tokens that is looked for as a repeated block.
 LONGEST_BLOCK = 12
-COMPARED_PAIRS = 4_000_000
 # Groups in which a host's wrappers are merged before the last merge.
 MERGE_GROUPS = 16
 # Pages of a host from which a text that all of them repeat counts as template.
@@ -217,17 +215,8 @@ def align(a: list, b: list) -> list:
         return _merged(a, b)
     a, b = _regroup(a, b), _regroup(b, a)
     left, right = list(map(_shape, a)), list(map(_shape, b))
-    if len(a) * len(b) <= COMPARED_PAIRS:
-        steps = SequenceMatcher(None, left, right, autojunk=False).get_opcodes()
-    else:
-        # Very long streams are matched at both ends; what lies between is optional.
-        short = min(len(a), len(b))
-        head = next((k for k in range(short) if left[k] != right[k]), short)
-        tail = next((k for k in range(short - head) if left[-1 - k] != right[-1 - k]), short - head)
-        ends = len(a) - tail, len(b) - tail
-        steps = [("equal", 0, head, 0, head), ("replace", head, ends[0], head, ends[1]), ("equal", ends[0], len(a), ends[1], len(b))]
     out: list = []
-    for step, i, i2, j, j2 in steps:
+    for step, i, i2, j, j2 in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
         if step == "equal":
             out += _merged(a[i:i2], b[j:j2])
         else:

@@ -400,6 +400,12 @@ def test_wrappers_generalise_over_pages():
     assert merged[4][0] == "text" and merged[4][1] is not None and merged[-1] == ["?", ["hr"]]
 
 
+def test_long_pages_are_aligned_in_the_middle_too():
+    shared = [f"p.s{k}" for k in range(2500)]
+    merged = html_extract.align(["h1", *shared, "ul"], ["h2", *shared, "ol"])
+    assert [node for node in merged if isinstance(node, str)] == shared
+
+
 def test_quality_model_on_held_out_rows():
     rng = np.random.default_rng(0)
     good, bad = rng.normal(0, 1, (6000, 4)), rng.normal(0, 1, (900, 4)) + [6, 0, 0, -6]
