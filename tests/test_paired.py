@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabular_insights.operators import paired
+from tabular_insights.plans import flights
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,10 @@ def test_no_pairs(sides):
     none = paired.paired_examples(sides[0].limit(0), sides[1], "day", ["a"], ["rain"])
     assert paired.fit_paired_linear(none, [paired.squared_loss]).coefficients == [0, 0]
     assert paired.fit_paired_linear(none, [paired.hinge_loss(1.0)], 0.1, balanced=True) is None
+
+
+def test_summary_of_linear_test_rows(spark, root):
+    result = flights.delay_linear(*flights._fw(spark, f"{root}/sf0.001"))
+    values = [r.prediction for r in result.scored.select("prediction").collect()]
+    row = result.tables["test_summary"].where("column = 'prediction'").first()
+    assert (row["count"], row["mean"], row["max"]) == (len(values), pytest.approx(np.mean(values)), pytest.approx(max(values)))
