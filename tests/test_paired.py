@@ -102,3 +102,11 @@ def test_summary_of_linear_test_rows(spark, root):
     values = [r.prediction for r in result.scored.select("prediction").collect()]
     row = result.tables["test_summary"].where("column = 'prediction'").first()
     assert (row["count"], row["mean"], row["max"]) == (len(values), pytest.approx(np.mean(values)), pytest.approx(max(values)))
+
+
+def test_examples_score_like_the_fit(spark, root):
+    tables = flights._fw(spark, f"{root}/sf0.001")
+    result = flights.delay_linear(*tables)
+    scored = flights.score_delay_examples(*tables, result.model.intercept, result.model.coefficients)
+    keep = {round(r.prediction, 9) for r in scored.collect()}
+    assert {round(r.prediction, 9) for r in result.scored.select("prediction").collect()} <= keep
