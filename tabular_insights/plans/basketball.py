@@ -9,8 +9,6 @@ the same side whatever the partitioning.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +27,8 @@ from ..operators.evaluation import (
 )
 from ..operators.features import assemble_features, assign_split
 from ..operators.filters import find_players, model_frame
-from ..operators.models import FitResult, fit_forest, fit_linear, fit_tree_classifier, fit_tree_regressor
+from ..operators.forests import repeated_accuracy
+from ..operators.models import FitResult, fit_forest, fit_linear, fit_tree_regressor
 from ..operators.reports import comparison_series, prediction_series, ranked_top
 from ..session import read_table, scratch_path
 from ..sources.feeds import GAME_STATS, ingest_player_stats, ingest_team_games, read_feed_lines
@@ -178,43 +177,16 @@ def win_forest(games: DataFrame, train: float = 0.3, seed: int = 42, trees: int
     return res
 
 
-def model_stability(games: DataFrame, runs: int = 49, train: float = 0.3, depth: int = 6, bins: int = 200, trees: int = 100, features=SHORT_WIN_FEATURES, parallelism: int = 8) -> DataFrame:
+def model_stability(games: DataFrame, runs: int = 49, train: float = 0.3, depth: int = 6, bins: int = 200, trees: int = 100, features=SHORT_WIN_FEATURES) -> DataFrame:
     """Percent correct of a single tree and of a forest over repeated seeded runs.
 
-    Run ``r`` uses seed ``r`` for the split by game and for both fits. Runs are
-    submitted from a thread pool, so several Spark jobs share the cluster at
-    once; the examples are cached once for all of them.
+    Run ``r`` uses seed ``r`` for the split by game and for both fits. All runs grow their
+    trees together, level by level.
     """
-    spark = games.sparkSession
-    base = games.na.fill(0, subset=list(GAME_STATS) + ["WinLoss"]).select(
-        "game_id", as_label("WinLoss").alias("label"), *features
-    )
-    base = assemble_features(base, features).drop(*features).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def one(run: int):
-        data = assign_split(base, train, ["game_id"], run)
-        fit_rows = data.filter(F.col("is_train"))
-        tree = fit_tree_classifier(fit_rows, depth=depth, bins=bins, seed=run)
-        forest = fit_forest(fit_rows, trees=trees, subset="all", depth=depth, bins=bins, seed=run)
-        test = data.filter(~F.col("is_train"))
-        by_tree = tree.transform(test).select("label", "features", F.col("prediction").alias("t"))
-        both = forest.transform(by_tree).select("label", "t", F.col("prediction").alias("f"))
-        n = F.count(F.lit(1))
-        acc = both.agg(
-            F.try_divide(F.count_if(F.col("label") == F.col("t")) * 100.0, n),
-            F.try_divide(F.count_if(F.col("label") == F.col("f")) * 100.0, n),
-        ).first()
-        return run, acc[0], acc[1]
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = list(pool.map(one, range(1, runs + 1)))
-    finally:
-        base.unpersist()
-    return spark.createDataFrame(
-        [(r, None if a is None else float(a), None if b is None else float(b)) for r, a, b in rows],
-        "run int, tree_accuracy double, forest_accuracy double",
-    )
+    filled = games.na.fill(0, subset=list(GAME_STATS) + ["WinLoss"])
+    examples = filled.select("game_id", as_label("WinLoss").alias("label"), *features)
+    found = repeated_accuracy(examples, features, ["game_id"], runs, train, trees, depth, bins)
+    return games.sparkSession.createDataFrame(found, "run int, tree_accuracy double, forest_accuracy double")
 
 
 def stability_summary(runs: DataFrame) -> DataFrame:
