@@ -44,3 +44,10 @@ def test_more_runs_start_no_more_jobs(spark):
         started.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"stability-{runs}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < started[1] <= started[0] + 2
+
+
+def test_spread_of_runs_read_back(spark, root):
+    runs = basketball.model_stability(basketball.team_games_table(spark, f"{root}/sf0.001"), runs=2).collect()
+    spread = {r["column"]: r for r in basketball.run_read_stability_samples(spark, f"{root}/sf0.001", runs=2).collect()}
+    for name, values in (("treeSamples", [r.tree_accuracy for r in runs]), ("forestSamples", [r.forest_accuracy for r in runs])):
+        assert spread[name]["count"] == 2 and (spread[name]["min"], spread[name]["max"]) == pytest.approx((min(values), max(values)))
