@@ -39,14 +39,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_by
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, part_rows: int | None = None) -> DataFrame:
     """Give every core work when an input arrives in fewer partitions than
     twice the number of tasks the cluster runs at once (a few small files).
     An input that already has that many partitions passes unchanged, so large
     scans add no shuffle. Used on the narrow side of a fan-out join, before
-    the rows multiply."""
+    the rows multiply.
+
+    With ``part_rows``, there are also enough partitions for each to hold about
+    that many rows at most. Rows that are kept in memory need this: a file's
+    partitions are cut by compressed size and may hold many millions."""
     try:
         target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
+        if part_rows:
+            target = max(target, -(-df.count() // part_rows))
         current = df.rdd.getNumPartitions()
     except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without RDD access (Spark Connect) leave partitioning to Spark.

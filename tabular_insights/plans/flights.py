@@ -88,6 +88,9 @@ DAY_FLAGS = ["WT01", "WT02", "WT03", "WT04", "WT05", "WT06", "WT07", "WT08", "WT
 
 RAW_FLIGHT_COLUMNS = [f.name for f in FLIGHTS.fields]
 
+# Examples in a partition that a fit keeps in memory, where each takes a few hundred bytes.
+KEPT_ROWS = 1_000_000
+
 
 def _flown(flights: DataFrame, state: str | None, months=None) -> DataFrame:
     f = drop_cancelled(conform(flights, FLIGHTS))
@@ -117,9 +120,11 @@ def example_sides(
     train: float | None = None,
     seed: int = 42,
     months=None,
+    part_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """The two tables whose rows of one ``fl_date`` are paired as examples: labelled flown
-    departures and the weather of the chosen stations. NULL or NaN features are 0."""
+    departures and the weather of the chosen stations. NULL or NaN features are 0.
+    ``part_rows`` limits the departures in a partition."""
     f = _flown(flights, state, months)
     cols = [
         threshold_label("DEP_DELAY", threshold).alias("label"),
@@ -130,7 +135,7 @@ def example_sides(
     ]
     if train is not None:
         cols.append((unit_hash(seed, *RAW_FLIGHT_COLUMNS) < F.lit(float(train))).alias("is_train"))
-    departures = fill_missing(spread(f.select(*cols)), 0, SCHEDULE_FEATURES)
+    departures = fill_missing(spread(f.select(*cols), part_rows=part_rows), 0, SCHEDULE_FEATURES)
     if weather is None:
         return departures, None
     w = station_weather(weather, stations).filter(F.col("_date").isNotNull()).select(
@@ -157,12 +162,13 @@ def delay_examples(
     train: float | None = None,
     seed: int = 42,
     months=None,
+    part_rows: int | None = None,
 ) -> DataFrame:
     """Labelled examples: flown departures, each paired with every chosen
     station's weather row of its date (``weather=None`` gives schedule features
     only). NULL or NaN features become 0; with ``train`` set, ``is_train``
-    marks the seeded split of flights."""
-    return pair_sides(*example_sides(flights, weather, state, stations, threshold, train, seed, months))
+    marks the seeded split of flights. ``part_rows`` limits the departures in a partition."""
+    return pair_sides(*example_sides(flights, weather, state, stations, threshold, train, seed, months, part_rows))
 
 
 def training_pairs(departures: DataFrame, stations: DataFrame, features, label: str = "label") -> PairedExamples:
@@ -322,7 +328,7 @@ def delay_tree_indexed(flights, weather, threshold=25, train=0.7, seed=42, state
 
 def delay_forest(flights, threshold=25, train=0.7, seed=42, trees=20) -> FitResult:
     """Random forest on schedule and route features, all origins, no weather."""
-    ex = delay_examples(flights, None, None, "all", threshold, train, seed)
+    ex = delay_examples(flights, None, None, "all", threshold, train, seed, part_rows=KEPT_ROWS)
     res = classify(ex, SCHEDULE_FEATURES, lambda d, label="label": fit_forest(d, label, trees=trees, seed=seed), index_label=True)
     spark = flights.sparkSession
     res.tables["importances"] = importance_table(spark, res.model, SCHEDULE_FEATURES)
@@ -333,7 +339,7 @@ def delay_forest(flights, threshold=25, train=0.7, seed=42, trees=20) -> FitResu
 def delay_tree_regression(flights, months=(1, 2, 3), threshold=35, train=0.7, seed=42, depth=3, bins=50) -> FitResult:
     """Variance tree on a 0/1 late label from schedule features, scored on test rows."""
     spark = flights.sparkSession
-    ex = delay_examples(flights, None, None, "all", threshold, train, seed, months=months)
+    ex = delay_examples(flights, None, None, "all", threshold, train, seed, months, KEPT_ROWS)
     data, model, scored = fit_and_score(ex, SCHEDULE_FEATURES, lambda d: fit_tree_regressor(d, depth=depth, bins=bins, seed=seed))
     te = ~F.col("is_train")
     aggs = {

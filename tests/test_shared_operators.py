@@ -6,6 +6,7 @@ import pytest
 
 from tabular_insights.functions.columns import split_period
 from tabular_insights.operators import aggregates, clustering, evaluation, features
+from tabular_insights.operators.joins import spread
 
 
 def test_spending_per_outlet_and_payer(spark):
@@ -35,3 +36,10 @@ def test_split_keeps_every_row_and_equal_keys_together(spark):
     ids = [{r.id for r in part.collect()} for part in (train, test)]
     assert train.count() + test.count() == 200 and all(ids) and not ids[0] & ids[1]
     assert rows.select("year", "quarter").distinct().collect() == [(2016, 2)]
+
+
+def test_partitions_that_are_kept_hold_few_rows(spark):
+    rows = spark.range(10_000).repartition(40)
+    sizes = spread(rows, part_rows=100).rdd.glom().map(len).collect()
+    assert sum(sizes) == 10_000 and max(sizes) <= 110
+    assert spread(rows, 10, 5000).rdd.getNumPartitions() == 40
